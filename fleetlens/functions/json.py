@@ -26,10 +26,15 @@ def parse_single_value(text: Column) -> Column:
     gives a variant null (see :func:`F.is_variant_null`).
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
-    items = wrapped.try_cast("array<variant>")
-    sentinel = F.try_element_at(items, F.lit(2))
-    ok = (F.size(items) == 2) & (F.try_variant_get(sentinel, "$", "string") == F.lit("0"))
-    return F.when(ok, F.try_element_at(items, F.lit(1)))
+
+    def first_if_whole(items: Column) -> Column:
+        sentinel = F.try_element_at(items, F.lit(2))
+        ok = (F.size(items) == 2) & (F.try_variant_get(sentinel, "$", "string") == F.lit("0"))
+        return F.when(ok, F.try_element_at(items, F.lit(1)))
+
+    # The lambda binds the parsed array once, so the text is parsed once.
+    checked = F.transform(F.array(wrapped.try_cast("array<variant>")), first_if_whole)
+    return F.try_element_at(checked, F.lit(1))
 
 
 def as_object(doc: Column) -> Column:

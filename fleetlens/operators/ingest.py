@@ -61,15 +61,26 @@ def decode_tracking(df: DataFrame, value_col: str = "value", *, strict: bool = T
     """Add ``reason`` and the six message fields (text) to every row of ``df``.
 
     Rows with a null ``reason`` are valid messages; the fields of rejected rows
-    are null. The payload is parsed once per row into a variant column, and
-    every check and field is read from that column.
+    are null. The payload is parsed exactly once per row: parsing and all
+    checks happen inside one generator (``inline`` over a one-item array).
+    Catalyst does not inline a generator's outputs into later filters, so a
+    ``reason IS NULL`` filter cannot copy the parse into itself.
     """
     value = F.col(value_col)
-    parsed = df.withColumn("_doc", parse_single_value(utf8_text(value)))
-    parsed = parsed.withColumn("_obj", as_object(F.col("_doc")))
-    checked = parsed.withColumn("reason", _reason(value, F.col("_doc"), F.col("_obj"), strict))
-    cols = {name: F.when(F.col("reason").isNull(), scalar_text(field(F.col("_obj"), name))) for name in TRACKING_FIELDS}
-    return checked.withColumns(cols).drop("_doc", "_obj")
+    doc = parse_single_value(utf8_text(value))
+
+    def checks(d: Column) -> Column:
+        return F.transform(
+            F.array(as_object(d)),
+            lambda o: F.struct(
+                _reason(value, d, o, strict).alias("reason"),
+                *[scalar_text(field(o, name)).alias(f"_{name}") for name in TRACKING_FIELDS],
+            ),
+        )
+
+    decoded = df.select("*", F.inline(F.flatten(F.transform(F.array(doc), checks))))
+    cols = {name: F.when(F.col("reason").isNull(), F.col(f"_{name}")) for name in TRACKING_FIELDS}
+    return decoded.withColumns(cols).drop(*[f"_{name}" for name in TRACKING_FIELDS])
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:

@@ -72,10 +72,15 @@ def read_topic(
 
 
 def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per record id; replays of a record (same id, same bytes) collapse.
+    """One row per record; replays of a record collapse into one.
 
-    Call it after projecting to the columns a job needs: replays are identical,
-    so any projection of them is identical too, and the shuffle then moves only
-    the narrow rows instead of whole payloads.
+    A replayed record repeats its id and its bytes, so after projecting to
+    the columns a job needs, replays are equal rows and ``distinct()`` removes
+    them. That is a hash aggregate over the narrow projected rows with a
+    map-side partial step, and the payload itself is never shuffled. Pass
+    ``keys`` only for inputs whose repeated ids may differ in other columns;
+    the first row per id is then kept.
     """
-    return df.dropDuplicates(keys or RECORD_ID)
+    if keys:
+        return df.dropDuplicates(keys)
+    return df.distinct()
