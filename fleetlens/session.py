@@ -37,3 +37,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read table ``name`` from a folder holding one Parquet file per table."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def ship_with_tasks() -> None:
+    """Send this package's code along with Python functions that run in tasks.
+
+    Functions handed to ``foreachPartition``, pandas UDFs or stateful stream
+    operators are pickled by value together with the package, so executors
+    need not have it installed.
+    """
+    import fleetlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(fleetlens)
