@@ -170,3 +170,16 @@ def simulation(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     json_back = spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{root}/json")
     parquet_back = spark.read.parquet(f"{root}/parquet")
     return json_back.select(F.lit("json").alias("sink"), *cols).unionByName(parquet_back.select(F.lit("parquet").alias("sink"), *cols))
+
+
+def generated_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 50) -> DataFrame:
+    """door_audit records as an unbounded stream of 1,000 rows per batch,
+    stopped after ``batches`` batches; returns every row produced."""
+    from fleetlens.streaming.jobs import run_generated
+    from fleetlens.synth.generate import generate_stream
+
+    root = out_dir or new_work_dir(spark, "generated-stream")
+    stream = generate_stream(spark, templates(spark, tables_dir)["door_audit"], 1000, seed=SEED)
+    run_generated(stream, f"{root}/out", f"{root}/checkpoint", batches)
+    back = spark.read.parquet(f"{root}/out")
+    return back.select("row_id", "timestamp", "system", "actor", "action", "objects", "location", "message")

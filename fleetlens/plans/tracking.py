@@ -28,7 +28,9 @@ from fleetlens.operators.ingest import TRACKING_FIELDS, decode_tracking
 from fleetlens.operators.rollup import drop_late_in_order, time_rollup, with_late_flag
 from fleetlens.operators.transforms import drop_null_records, event_log
 from fleetlens.functions.time import parse_event_time
-from fleetlens.session import table_path
+from fleetlens.session import new_work_dir, table_path
+from fleetlens.sinks.delivery import print_lines, read_rollup, write_rollup, write_topic
+from fleetlens.operators.transforms import check_target
 from fleetlens.sources.topic import RECORD_ID, distinct_records, read_topic
 
 TOPIC_TABLE = "tracking_topic"
@@ -199,3 +201,55 @@ def watermarked_rollup(spark: SparkSession, tables_dir: str, lateness: str = "10
     timed = timed_messages(spark, tables_dir)
     kept = drop_late_in_order(timed, "event_time", TOPIC_ORDER, lateness=lateness)
     return time_rollup(kept, "event_time", ["event"])
+
+
+def group_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count valid messages per group and print every count as ``group: count``."""
+    counts = count_by_group(spark, tables_dir).withColumnRenamed("key", "group_id")
+    print_lines(counts.select(F.concat(F.col("group_id"), F.lit(": "), F.col("count").cast("string")).alias("line")))
+    return counts
+
+
+def counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate every payload strictly, set rejects apart with their reason and
+    keep all-time counts per vehicle, group and event as a current-counts table.
+
+    The decoded records are written once (rejects to ``rejects/``), counts are
+    computed from the stored copy and written to ``counts/``, and the counts
+    are read back from there.
+    """
+    root = out_dir or new_work_dir(spark, "tracking-counts")
+    decoded = decode_tracking(topic(spark, tables_dir), strict=True)
+    decoded = distinct_records(decoded.select(*RECORD_ID, "value", "reason", *TRACKING_FIELDS))
+    decoded.write.mode("overwrite").partitionBy("reason").parquet(f"{root}/decoded")
+    stored = spark.read.parquet(f"{root}/decoded")
+    stored.filter(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
+    counts = tracking_counts(stored.filter(F.col("reason").isNull()))
+    counts.write.mode("overwrite").parquet(f"{root}/counts")
+    return spark.read.parquet(f"{root}/counts")
+
+
+def rekey_republish(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Re-key valid messages by vehicle and republish them to a separate keyed
+    topic; records without a vehicle are dropped. Refuses to write to the
+    topic it reads. Returns what the target holds."""
+    source = table_path(tables_dir, TOPIC_TABLE)
+    root = target or new_work_dir(spark, "rekeyed")
+    check_target(source, root)
+    rows = messages(spark, tables_dir, extra=("value",)).filter(F.col("vehicle_id").isNotNull())
+    records = rows.select(
+        F.encode(F.col("vehicle_id"), "UTF-8").alias("key"),
+        "value",
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+    )
+    write_topic(records, root)
+    return spark.read.parquet(root).select("key", "value", "source_partition", "source_offset")
+
+
+def segments_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the per-minute event rollup in hourly segments and read it back."""
+    root = out_dir or new_work_dir(spark, "tracking-segments")
+    write_rollup(event_minute_rollup(spark, tables_dir), root)
+    stored = read_rollup(spark, root, "bucket_start timestamp, event string, events bigint, segment string")
+    return stored.select("segment", "bucket_start", "event", "events")

@@ -204,3 +204,27 @@ FROM w
 WHERE seen IS NULL OR date_trunc('minute', event_time) + INTERVAL 1 MINUTE > seen - INTERVAL 10 MINUTE
 GROUP BY 1, 2
 """
+
+GROUP_JOB_SQL = f"""
+SELECT key AS group_id, count FROM ({GROUP_COUNTS_SQL})
+"""
+
+REKEY_REPUBLISH_SQL = f"""
+SELECT encode(vehicle_id) AS key, value, partition AS source_partition, "offset" AS source_offset
+FROM ({VALID_MESSAGES_SQL}) m WHERE reason IS NULL AND vehicle_id IS NOT NULL
+"""
+
+SEGMENTS_SQL = f"""
+SELECT date_trunc('hour', date_trunc('minute', event_time)) AS segment,
+       date_trunc('minute', event_time) AS bucket_start, event, count(*) AS events
+FROM ({TIMED_MESSAGES_SQL}) t WHERE event_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAM_CHANGELOG_SQL = f"""
+SELECT dimension, key, partition, "offset", count FROM ({DIMENSION_CHANGELOG_SQL})
+"""
+
+BOARD_SQL = f"""
+SELECT k.dimension, k.key, k.position, c.count
+FROM dashboard_keys k LEFT JOIN ({DIMENSION_COUNTS_SQL}) c ON c.dimension = k.dimension AND c.key = k.key
+"""
