@@ -132,16 +132,41 @@ def ingest_documents(df: DataFrame, body_col: str = "body") -> DataFrame:
     return df.withColumn("doc", doc).withColumn("kind", json_kind(F.col("doc")))
 
 
+# Separator placed between the six groups when they are rewritten into one string.
+_GROUP_SEPARATOR = "\uffff"
+
+
 def ingest_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse tracker log lines; adds ``parsed`` and the six message fields.
 
     The pattern is searched anywhere in the line with Java regex semantics
     (greedy, so extra words before the group go to the vehicle). Lines that do
     not match get ``parsed = false`` and null fields.
+
+    The pattern backtracks heavily on long lines, so it runs at most twice per
+    line: a literal pre-check skips lines that lack its fixed characters, one
+    ``rlike`` decides the match, and one anchored ``regexp_replace`` rewrites
+    the line into its six groups. Its lazy prefix ``^[\s\S]*?`` tries start
+    positions in the same order as a search, so the groups are those the
+    search finds. The groups are split apart inside a generator so that no
+    field repeats the work.
     """
     line = F.col(line_col)
-    parsed = F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
-    cols = {"parsed": parsed}
-    for i, name in enumerate(TRACKING_FIELDS, start=1):
-        cols[name] = F.when(parsed, F.regexp_extract(line, LOG_LINE_PATTERN, i))
-    return df.withColumns(cols)
+    plausible = line.contains("[[") & line.contains("]]") & line.contains("*") & line.contains("(") & line.contains(")")
+    ok = F.coalesce(plausible & line.rlike(LOG_LINE_PATTERN), F.lit(False))
+    rewrite = "$1" + "".join(f"{_GROUP_SEPARATOR}${i}" for i in range(2, 7))
+    anchored = r"^[\s\S]*?" + LOG_LINE_PATTERN + r"[\s\S]*$"
+
+    def fields(p: Column) -> Column:
+        def from_groups(joined: Column) -> Column:
+            parts = F.split(joined, _GROUP_SEPARATOR, -1)
+            values = [
+                F.when(p, F.when(F.size(parts) == 6, F.element_at(parts, i)).otherwise(F.regexp_extract(line, LOG_LINE_PATTERN, i))).alias(f"_{name}")
+                for i, name in enumerate(TRACKING_FIELDS, start=1)
+            ]
+            return F.struct(p.alias("parsed"), *values)
+
+        return F.transform(F.array(F.when(p, F.regexp_replace(line, anchored, rewrite))), from_groups)
+
+    parsed = df.select("*", F.inline(F.flatten(F.transform(F.array(ok), fields))))
+    return parsed.withColumnsRenamed({f"_{name}": name for name in TRACKING_FIELDS})

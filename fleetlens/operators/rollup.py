@@ -74,7 +74,7 @@ def drop_late_in_order(
     *,
     lateness: str = "10 minutes",
     granularity: str = "minute",
-    block: str = "1 hour",
+    block: str = "10 seconds",
 ) -> DataFrame:
     """Keep the rows a stream read in ``order`` would keep under an event-time
     watermark of ``lateness``, judged one record at a time.
@@ -83,7 +83,8 @@ def drop_late_in_order(
     largest ``ts`` among the rows before it, minus ``lateness``; the row is
     dropped when its bucket ends at or before that watermark. The running
     maximum is computed in two levels (per arrival-time block, then across
-    blocks) so no window spans the whole table.
+    blocks) so no window spans the whole table. A block holds every row that
+    arrives within ``block``, so it should be short enough for one task.
     """
     order = list(order)
     rows = df.filter(F.col(ts).isNotNull()).withColumn("_block", block_number(F.col(order[0]), block))

@@ -58,16 +58,13 @@ def late_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_split_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write on-time and late events to separate folders and read both back as
-    ``(event_uuid, is_late)``."""
+    """Write on-time and late events to separate folders (``is_late=false`` and
+    ``is_late=true``) in one pass, and read both back as ``(event_uuid, is_late)``."""
     root = out_dir or new_work_dir(spark, "late-split")
     flagged = with_late_flag(_timed(audit_events(spark, tables_dir)), "event_time", "received_at", "10 minutes")
-    flagged = flagged.drop("event_time")
-    flagged.filter(~F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(f"{root}/on_time")
-    flagged.filter(F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(f"{root}/late")
-    on_time = spark.read.parquet(f"{root}/on_time").select("event_uuid", F.lit(False).alias("is_late"))
-    late = spark.read.parquet(f"{root}/late").select("event_uuid", F.lit(True).alias("is_late"))
-    return on_time.unionByName(late)
+    flagged.drop("event_time").write.mode("overwrite").partitionBy("is_late").parquet(root)
+    stored = spark.read.schema(f"{AUDIT_SCHEMA}, is_late boolean").parquet(root)
+    return stored.select("event_uuid", "is_late")
 
 
 def minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

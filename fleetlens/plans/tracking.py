@@ -203,9 +203,12 @@ def watermarked_rollup(spark: SparkSession, tables_dir: str, lateness: str = "10
     return time_rollup(kept, "event_time", ["event"])
 
 
-def group_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count valid messages per group and print every count as ``group: count``."""
-    counts = count_by_group(spark, tables_dir).withColumnRenamed("key", "group_id")
+def group_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count valid messages per group, store the counts, print every count as
+    ``group: count`` from the stored copy and return it."""
+    root = out_dir or new_work_dir(spark, "group-counts")
+    count_by_group(spark, tables_dir).withColumnRenamed("key", "group_id").write.mode("overwrite").parquet(root)
+    counts = spark.read.parquet(root)
     print_lines(counts.select(F.concat(F.col("group_id"), F.lit(": "), F.col("count").cast("string")).alias("line")))
     return counts
 

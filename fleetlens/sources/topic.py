@@ -59,7 +59,9 @@ def read_topic(
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         df = reader.load(source)
     else:
-        df = spark.read.format(fmt).options(**opts).load(source)
+        from fleetlens.session import spread
+
+        df = spread(spark.read.format(fmt).options(**opts).load(source))
     df = df.select(*ENVELOPE_COLUMNS)
     if isinstance(start, Mapping):
         cond = F.lit(False)
