@@ -137,7 +137,7 @@ _GROUP_SEPARATOR = "\uffff"
 
 
 def ingest_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse tracker log lines; adds ``parsed`` and the six message fields.
+    r"""Parse tracker log lines; adds ``parsed`` and the six message fields.
 
     The pattern is searched anywhere in the line with Java regex semantics
     (greedy, so extra words before the group go to the vehicle). Lines that do

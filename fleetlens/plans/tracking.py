@@ -29,7 +29,16 @@ from fleetlens.operators.rollup import drop_late_in_order, time_rollup, with_lat
 from fleetlens.operators.transforms import drop_null_records, event_log
 from fleetlens.functions.time import parse_event_time
 from fleetlens.session import new_work_dir, table_path
-from fleetlens.sinks.delivery import print_lines, read_rollup, write_rollup, write_topic
+from fleetlens.sinks.delivery import (
+    FolderClient,
+    count_records,
+    print_lines,
+    publish,
+    read_rollup,
+    read_topic_folder,
+    write_rollup,
+    write_topic,
+)
 from fleetlens.operators.transforms import check_target
 from fleetlens.sources.topic import RECORD_ID, distinct_records, read_topic
 
@@ -222,10 +231,7 @@ def counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     are read back from there.
     """
     root = out_dir or new_work_dir(spark, "tracking-counts")
-    decoded = decode_tracking(topic(spark, tables_dir), strict=True)
-    decoded = distinct_records(decoded.select(*RECORD_ID, "value", "reason", *TRACKING_FIELDS))
-    decoded.write.mode("overwrite").partitionBy("reason").parquet(f"{root}/decoded")
-    stored = spark.read.parquet(f"{root}/decoded")
+    stored = _decoded_once(spark, tables_dir, root)
     stored.filter(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
     counts = tracking_counts(stored.filter(F.col("reason").isNull()))
     counts.write.mode("overwrite").parquet(f"{root}/counts")
@@ -256,3 +262,74 @@ def segments_job(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     write_rollup(event_minute_rollup(spark, tables_dir), root)
     stored = read_rollup(spark, root, "bucket_start timestamp, event string, events bigint, segment string")
     return stored.select("segment", "bucket_start", "event", "events")
+
+
+def _decoded_once(spark: SparkSession, tables_dir: str, root: str, strict: bool = True) -> DataFrame:
+    """Decode every record once, store the result and return the stored copy."""
+    decoded = decode_tracking(topic(spark, tables_dir), strict=strict)
+    decoded = distinct_records(decoded.select(*RECORD_ID, "value", "reason", *TRACKING_FIELDS))
+    decoded.write.mode("overwrite").parquet(f"{root}/decoded")
+    return spark.read.parquet(f"{root}/decoded")
+
+
+def strict_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, on_error: str = "reject") -> DataFrame:
+    """Decode every payload strictly: rejects are written apart with their
+    reason to ``rejects/`` and the valid rows are returned. With
+    ``on_error="fail"`` the job stops at the first reject instead."""
+    root = out_dir or new_work_dir(spark, "strict-ingest")
+    if on_error == "fail":
+        from fleetlens.operators.ingest import ingest_json
+
+        rows, _ = ingest_json(topic(spark, tables_dir), on_error="fail")
+        return distinct_records(rows).select("partition", "offset", *TRACKING_FIELDS)
+    stored = _decoded_once(spark, tables_dir, root)
+    stored.filter(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
+    return stored.filter(F.col("reason").isNull()).select("partition", "offset", *TRACKING_FIELDS)
+
+
+def late_split_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write on-time and late messages to separate folders (``is_late=false``
+    and ``is_late=true``) in one pass and read both back."""
+    root = out_dir or new_work_dir(spark, "tracking-late")
+    flagged = with_late_flag(timed_messages(spark, tables_dir), "event_time", "broker_time", "10 minutes")
+    flagged.write.mode("overwrite").partitionBy("is_late").parquet(root)
+    stored = spark.read.schema("partition int, offset bigint, is_late boolean").parquet(root)
+    return stored.select("partition", "offset", "is_late")
+
+
+def count_records_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish per-vehicle counts to a count topic (UTF-8 key, 8-byte count)
+    and return what the topic holds."""
+    root = target or new_work_dir(spark, "vehicle-counts")
+    write_topic(count_records(count_by_vehicle(spark, tables_dir)), root)
+    return read_topic_folder(spark, root).select("key", "value")
+
+
+def feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deliver each current count as a JSON message to its feed and return
+    what the feeds received as ``(destination, payload)``."""
+    root = out_dir or new_work_dir(spark, "count-feeds")
+    messages = current_feed(spark, tables_dir)
+    publish(messages, lambda: FolderClient(root), topic="/topic/track", qos=0, topic_col="destination", payload_col="payload")
+    received = spark.read.schema("topic string, qos int, payload string").json(root)
+    return received.select(F.col("topic").alias("destination"), "payload")
+
+
+def console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print the per-group count lines to the console and return them."""
+    lines = group_count_lines(spark, tables_dir)
+    print_lines(lines)
+    return lines
+
+
+def changelog_feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every count update twice: as a binary record keyed by the key
+    with an 8-byte count to a count topic, and as a JSON message to its
+    dimension's feed. The updates are computed once and stored first; both
+    deliveries read the stored copy, which is returned."""
+    root = out_dir or new_work_dir(spark, "changelog-feed")
+    changelog_feed(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/updates")
+    updates = spark.read.parquet(f"{root}/updates")
+    write_topic(updates.select(F.encode("key", "UTF-8").alias("key"), F.col("value_bytes").alias("value")), f"{root}/counts")
+    publish(updates, lambda: FolderClient(f"{root}/feeds"), topic="/topic/track", qos=0, topic_col="destination", payload_col="payload")
+    return updates

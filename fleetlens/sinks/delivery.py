@@ -176,16 +176,18 @@ def publish(
     qos_col: str | None = None,
     columns: Sequence[str] | None = None,
     flatten: bool = False,
+    payload_col: str | None = None,
 ) -> None:
     """Send each row as a JSON message to an outside endpoint.
 
     A row may override the topic and the quality of service separately
     through ``topic_col`` and ``qos_col``. Payloads are built on the JVM;
     each partition then opens one client from ``client_factory``, sends its
-    rows, flushes and closes. A failed send fails the task, and Spark retries
+    rows, flushes and closes. ``payload_col`` sends a ready-made text column
+    as it is instead of the row as JSON. A failed send fails the task, and Spark retries
     it, so receivers may see a message more than once.
     """
-    payload = json_value(df, columns, flatten=flatten)
+    payload = F.col(payload_col) if payload_col else json_value(df, columns, flatten=flatten)
     route_topic = F.coalesce(F.col(topic_col), F.lit(topic)) if topic_col else F.lit(topic)
     route_qos = F.coalesce(F.col(qos_col).cast("int"), F.lit(qos)) if qos_col else F.lit(qos)
     messages = df.select(route_topic.alias("topic"), route_qos.alias("qos"), payload.alias("payload"))

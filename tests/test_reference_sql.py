@@ -32,6 +32,12 @@ CASES = [
     (tracking.counts_job, tracking_sql.DIMENSION_COUNTS_SQL),
     (tracking.rekey_republish, tracking_sql.REKEY_REPUBLISH_SQL),
     (tracking.segments_job, tracking_sql.SEGMENTS_SQL),
+    (tracking.strict_ingest_job, tracking_sql.STRICT_ROWS_SQL),
+    (tracking.late_split_job, tracking_sql.LATE_FLAGS_SQL),
+    (tracking.count_records_job, tracking_sql.VEHICLE_COUNT_RECORDS_SQL),
+    (tracking.feed_job, tracking_sql.CURRENT_FEED_SQL),
+    (tracking.console_job, tracking_sql.GROUP_COUNT_LINES_SQL),
+    (tracking.changelog_feed_job, tracking_sql.CHANGELOG_FEED_SQL),
     (logs.parsed_lines, logs_sql.PARSED_LINES_SQL),
     (logs.log_counts, logs_sql.LOG_COUNTS_SQL),
     (text.headers, text_sql.HEADERS_SQL),
