@@ -77,6 +77,12 @@ def norm(v):
         return v
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if hasattr(v, "toJson"):
+        return v.toJson()
     return v
 
 
