@@ -54,16 +54,34 @@ def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_records(
-    spark: SparkSession, tables_dir: str, *, strict: bool = True, extra: tuple[str, ...] = ()
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    strict: bool = True,
+    extra: tuple[str, ...] = (),
+    fields: tuple[str, ...] = TRACKING_FIELDS,
 ) -> DataFrame:
-    """One row per record id: id, ``extra`` envelope columns, ``reason`` and the six fields."""
+    """One row per record id: id, ``extra`` envelope columns, ``reason`` and
+    the listed message fields.
+
+    Only the listed fields enter the de-duplication shuffle: a ``distinct``
+    groups by every column it sees, so columns left out here are never moved.
+    """
     decoded = decode_tracking(topic(spark, tables_dir), strict=strict)
-    return distinct_records(decoded.select(*RECORD_ID, *extra, "reason", *TRACKING_FIELDS))
+    return distinct_records(decoded.select(*RECORD_ID, *extra, "reason", *fields))
 
 
-def messages(spark: SparkSession, tables_dir: str, *, strict: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Valid messages, one per record id."""
-    return decoded_records(spark, tables_dir, strict=strict, extra=extra).filter(F.col("reason").isNull())
+def messages(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    strict: bool = True,
+    extra: tuple[str, ...] = (),
+    fields: tuple[str, ...] = TRACKING_FIELDS,
+) -> DataFrame:
+    """Valid messages, one per record id, with the listed fields."""
+    rows = decoded_records(spark, tables_dir, strict=strict, extra=extra, fields=fields)
+    return rows.filter(F.col("reason").isNull())
 
 
 def ordered_messages(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
@@ -76,22 +94,22 @@ def ordered_messages(spark: SparkSession, tables_dir: str, columns: tuple[str, .
 
 def count_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time count of valid messages per exact vehicle id."""
-    return count_by(messages(spark, tables_dir), "vehicle_id")
+    return count_by(messages(spark, tables_dir, fields=("vehicle_id",)), "vehicle_id")
 
 
 def count_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time count of valid messages per exact group id."""
-    return count_by(messages(spark, tables_dir), "group_id")
+    return count_by(messages(spark, tables_dir, fields=("group_id",)), "group_id")
 
 
 def count_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time count of valid messages per exact event type."""
-    return count_by(messages(spark, tables_dir), "event")
+    return count_by(messages(spark, tables_dir, fields=("event",)), "event")
 
 
 def all_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per vehicle, group and event from one scan: ``(dimension, key, count)``."""
-    return tracking_counts(messages(spark, tables_dir))
+    return tracking_counts(messages(spark, tables_dir, fields=tuple(f for _, f in DIMENSIONS)))
 
 
 def strict_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,13 +142,13 @@ def keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rekeyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records with the key replaced by the payload's vehicle id."""
-    rows = messages(spark, tables_dir, extra=("value",))
+    rows = messages(spark, tables_dir, extra=("value",), fields=("vehicle_id",))
     return rows.select("partition", "offset", F.col("vehicle_id").alias("new_key"), "value")
 
 
 def live_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event log the dashboard shows: time, vehicle and event of each message."""
-    return event_log(messages(spark, tables_dir, strict=False))
+    return event_log(messages(spark, tables_dir, strict=False, fields=("timestamp", "vehicle_id", "event")))
 
 
 def vehicle_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +263,7 @@ def rekey_republish(spark: SparkSession, tables_dir: str, target: str | None = N
     source = table_path(tables_dir, TOPIC_TABLE)
     root = target or new_work_dir(spark, "rekeyed")
     check_target(source, root)
-    rows = messages(spark, tables_dir, extra=("value",)).filter(F.col("vehicle_id").isNotNull())
+    rows = messages(spark, tables_dir, extra=("value",), fields=("vehicle_id",)).filter(F.col("vehicle_id").isNotNull())
     records = rows.select(
         F.encode(F.col("vehicle_id"), "UTF-8").alias("key"),
         "value",
