@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.changelog import count_changelog, latest_by_key, running_count
 from fleetlens.operators.counts import (
     DIMENSIONS,
+    count_board,
     count_by,
     count_feed,
     count_to_bytes,
@@ -351,3 +352,10 @@ def changelog_feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_topic(updates.select(F.encode("key", "UTF-8").alias("key"), F.col("value_bytes").alias("value")), f"{root}/counts")
     publish(updates, lambda: FolderClient(f"{root}/feeds"), topic="/topic/track", qos=0, topic_col="destination", payload_col="payload")
     return updates
+
+
+def board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard board from all-time counts: one row per configured cell
+    (dimension, key, position) with its count, null when the key is unseen."""
+    keys = spark.read.parquet(table_path(tables_dir, "dashboard_keys"))
+    return count_board(all_counts(spark, tables_dir), keys).select("dimension", "key", "position", "count")

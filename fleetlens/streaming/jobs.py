@@ -72,6 +72,9 @@ def start_counts(
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         updates = updates.select("dimension", "key", F.col("count").cast("bigint").alias("count")).persist()
+        if updates.isEmpty():
+            updates.unpersist()
+            return
         try:
             upsert(spark, updates, table_dir, ["dimension", "key"], batch_id, COUNTS_SCHEMA)
             if on_update is not None:
