@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json import json_scalar
-from fleetlens.functions.time import block_number, bucket_end, bucket_start, interval_seconds
+from fleetlens.functions.time import block_for, block_number, bucket_end, bucket_start, interval_seconds
 
 
 def time_rollup(
@@ -74,7 +74,7 @@ def drop_late_in_order(
     *,
     lateness: str = "10 minutes",
     granularity: str = "minute",
-    block: str = "10 seconds",
+    block: str | int = "auto",
 ) -> DataFrame:
     """Keep the rows a stream read in ``order`` would keep under an event-time
     watermark of ``lateness``, judged one record at a time.
@@ -84,9 +84,12 @@ def drop_late_in_order(
     dropped when its bucket ends at or before that watermark. The running
     maximum is computed in two levels (per arrival-time block, then across
     blocks) so no window spans the whole table. A block holds every row that
-    arrives within ``block``, so it should be short enough for one task.
+    arrives within ``block``; ``"auto"`` sizes it from the input's row count
+    and time span to about a million rows (pass a stored input).
     """
     order = list(order)
+    if block == "auto":
+        block = block_for(df.filter(F.col(ts).isNotNull()), order[0])
     rows = df.filter(F.col(ts).isNotNull()).withColumn("_block", block_number(F.col(order[0]), block))
     inside = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_max_in_block", F.max(F.col(ts)).over(inside))

@@ -13,7 +13,7 @@ from fleetlens.functions.time import millis_time
 from fleetlens.operators.counts import count_by
 from fleetlens.operators.rollup import drop_late_in_order, geo_dimension, time_rollup, with_late_flag
 from fleetlens.operators.transforms import flatten, flatten_entries
-from fleetlens.session import new_work_dir, read_table
+from fleetlens.session import new_work_dir, read_table, stage
 from fleetlens.sinks.delivery import (
     FolderClient,
     fan_out,
@@ -83,8 +83,8 @@ def rollup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def watermarked_rollup(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """The minute rollup a stream read in arrival order keeps under a
     ten-minute watermark: events for closed buckets are dropped."""
-    timed = _timed(audit_events(spark, tables_dir))
-    kept = drop_late_in_order(timed, "event_time", ["received_at", "event_uuid"], lateness=lateness)
+    timed = _timed(audit_events(spark, tables_dir)).select("received_at", "event_uuid", "event_time", "system", "action")
+    kept = drop_late_in_order(stage(timed, "timed-audit"), "event_time", ["received_at", "event_uuid"], lateness=lateness)
     return time_rollup(kept, "event_time", ["system", "action"])
 
 

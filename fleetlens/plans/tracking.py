@@ -29,7 +29,7 @@ from fleetlens.operators.ingest import TRACKING_FIELDS, decode_tracking
 from fleetlens.operators.rollup import drop_late_in_order, time_rollup, with_late_flag
 from fleetlens.operators.transforms import drop_null_records, event_log
 from fleetlens.functions.time import parse_event_time
-from fleetlens.session import new_work_dir, table_path
+from fleetlens.session import new_work_dir, stage, table_path
 from fleetlens.sinks.delivery import (
     FolderClient,
     count_records,
@@ -154,7 +154,7 @@ def live_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every valid message, its vehicle's new running count."""
-    valid = ordered_messages(spark, tables_dir, ("vehicle_id",))
+    valid = stage(ordered_messages(spark, tables_dir, ("vehicle_id",)), "vehicle-messages")
     log = count_changelog(valid, "vehicle_id", TOPIC_ORDER)
     return log.select("key", "partition", "offset", "count")
 
@@ -163,7 +163,7 @@ def dimension_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count updates for vehicle, group and event of every valid message, in topic order:
     ``(dimension, key, partition, offset, broker_time, count)``."""
     valid = ordered_messages(spark, tables_dir, tuple(f for _, f in DIMENSIONS))
-    long = dimension_keys(valid, keep=("partition", "offset", "broker_time"))
+    long = stage(dimension_keys(valid, keep=("partition", "offset", "broker_time")), "dimension-messages")
     return running_count(long, ["dimension", "key"], TOPIC_ORDER)
 
 
@@ -226,7 +226,7 @@ def late_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermarked_rollup(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """Per-minute event counts as a stream read in topic order keeps them:
     records for buckets the watermark has closed are dropped."""
-    timed = timed_messages(spark, tables_dir)
+    timed = stage(timed_messages(spark, tables_dir).select(*TOPIC_ORDER, "event_time", "event"), "timed-messages")
     kept = drop_late_in_order(timed, "event_time", TOPIC_ORDER, lateness=lateness)
     return time_rollup(kept, "event_time", ["event"])
 

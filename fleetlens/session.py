@@ -67,3 +67,18 @@ def ship_with_tasks() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(fleetlens)
+
+
+def stage(df, name: str):
+    """Write ``df`` once to a fresh folder under the shared folder and return
+    the stored copy.
+
+    Use it before a plan reads the same expensive input twice (the two levels
+    of a running count or running maximum): the input is computed once, and
+    the lineage is cut, so a lost executor re-reads the stored copy instead
+    of recomputing from the source.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -118,15 +118,18 @@ def start_changelog(
         long = dimension_keys(
             batch.select("partition", "offset", "broker_time", *[f for _, f in DIMENSIONS]),
             keep=("partition", "offset", "broker_time"),
-        )
-        ranked = running_count(long, ["dimension", "key"], ["broker_time", "partition", "offset"], count_name="_in_batch")
-        before = read_current(spark, state_dir, CHANGELOG_TOTALS_SCHEMA, before=batch_id).withColumnRenamed("count", "_before")
-        out = ranked.join(before, ["dimension", "key"], "left").select(
-            "dimension", "key", "partition", "offset", (F.coalesce("_before", F.lit(0)) + F.col("_in_batch")).alias("count")
-        )
-        out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        increments = long.groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("count"))
-        add_to_totals(spark, increments, state_dir, ["dimension", "key"], "count", batch_id, CHANGELOG_TOTALS_SCHEMA)
+        ).persist()
+        try:
+            ranked = running_count(long, ["dimension", "key"], ["broker_time", "partition", "offset"], count_name="_in_batch")
+            before = read_current(spark, state_dir, CHANGELOG_TOTALS_SCHEMA, before=batch_id).withColumnRenamed("count", "_before")
+            out = ranked.join(before, ["dimension", "key"], "left").select(
+                "dimension", "key", "partition", "offset", (F.coalesce("_before", F.lit(0)) + F.col("_in_batch")).alias("count")
+            )
+            out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+            increments = long.groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("count"))
+            add_to_totals(spark, increments, state_dir, ["dimension", "key"], "count", batch_id, CHANGELOG_TOTALS_SCHEMA)
+        finally:
+            long.unpersist()
 
     return _start(messages.writeStream.foreachBatch(step), checkpoint, name, trigger)
 
