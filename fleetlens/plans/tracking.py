@@ -250,7 +250,7 @@ def counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     are read back from there.
     """
     root = out_dir or new_work_dir(spark, "tracking-counts")
-    stored = _decoded_once(spark, tables_dir, root)
+    stored = _decoded_once(spark, tables_dir, root, fields=tuple(f for _, f in DIMENSIONS))
     stored.filter(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
     counts = tracking_counts(stored.filter(F.col("reason").isNull()))
     counts.write.mode("overwrite").parquet(f"{root}/counts")
@@ -283,10 +283,17 @@ def segments_job(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return stored.select("segment", "bucket_start", "event", "events")
 
 
-def _decoded_once(spark: SparkSession, tables_dir: str, root: str, strict: bool = True) -> DataFrame:
-    """Decode every record once, store the result and return the stored copy."""
+def _decoded_once(
+    spark: SparkSession, tables_dir: str, root: str, strict: bool = True, fields: tuple[str, ...] = TRACKING_FIELDS
+) -> DataFrame:
+    """Decode every record once, store the result and return the stored copy.
+
+    The raw payload is kept only for rejected records (valid ones store null
+    there), so the stored copy holds the listed fields, not the whole topic.
+    """
     decoded = decode_tracking(topic(spark, tables_dir), strict=strict)
-    decoded = distinct_records(decoded.select(*RECORD_ID, "value", "reason", *TRACKING_FIELDS))
+    raw_if_rejected = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    decoded = distinct_records(decoded.select(*RECORD_ID, raw_if_rejected, "reason", *fields))
     decoded.write.mode("overwrite").parquet(f"{root}/decoded")
     return spark.read.parquet(f"{root}/decoded")
 
