@@ -63,34 +63,26 @@ def categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date-time columns of probe_mix and relative_times, with a fixed clock."""
-    t = templates(spark, tables_dir)
-    pm = generate_documents(spark, {"probe_mix": t["probe_mix"]}, ROWS, seed=SEED, now=FIXED_NOW)
-    rel = generate_documents(spark, {"relative_times": t["relative_times"]}, ROWS, seed=SEED, now=FIXED_NOW)
-    # Both sides come from the same range, so the join pairs rows by id.
-    return pm.select("row_id", F.col("probe_mix.when").alias("when"), F.col("probe_mix.ms").alias("ms")).join(
-        rel.select("row_id", "relative_times.t0", "relative_times.t1", "relative_times.t2", "relative_times.day", "relative_times.between"),
-        "row_id",
+    d = _probe(spark, tables_dir, "probe_mix", "relative_times", now=FIXED_NOW)
+    return d.select(
+        "row_id", "probe_mix.when", "probe_mix.ms", "relative_times.t0", "relative_times.t1",
+        "relative_times.t2", "relative_times.day", "relative_times.between",
     )
 
 
 def derived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies and merges of earlier columns: probe_mix's sub.copy and door_audit's message."""
-    t = templates(spark, tables_dir)
-    pm = generate_documents(spark, {"probe_mix": t["probe_mix"]}, ROWS, seed=SEED)
-    da = generate_documents(spark, {"door_audit": t["door_audit"]}, ROWS, seed=SEED)
-    return pm.select("row_id", F.col("probe_mix.sub.first").alias("first"), F.col("probe_mix.sub.copy").alias("copy")).join(
-        da.select("row_id", "door_audit.actor", "door_audit.action", "door_audit.message"), "row_id"
+    d = _probe(spark, tables_dir, "probe_mix", "door_audit")
+    return d.select(
+        "row_id", F.col("probe_mix.sub.first").alias("first"), F.col("probe_mix.sub.copy").alias("copy"),
+        "door_audit.actor", "door_audit.action", "door_audit.message",
     )
 
 
 def arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated, pick-one and fixed arrays of probe_mix, and trip_segments' array root."""
-    t = templates(spark, tables_dir)
-    pm = generate_documents(spark, {"probe_mix": t["probe_mix"]}, ROWS, seed=SEED)
-    ts = generate_documents(spark, {"trip_segments": t["trip_segments"]}, ROWS, seed=SEED)
-    return pm.select("row_id", "probe_mix.tags", "probe_mix.pick", "probe_mix.fixed").join(
-        ts.select("row_id", F.col("trip_segments").alias("segments")), "row_id"
-    )
+    d = _probe(spark, tables_dir, "probe_mix", "trip_segments")
+    return d.select("row_id", "probe_mix.tags", "probe_mix.pick", "probe_mix.fixed", F.col("trip_segments").alias("segments"))
 
 
 def counters(spark: SparkSession, tables_dir: str) -> DataFrame:

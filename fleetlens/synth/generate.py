@@ -90,11 +90,13 @@ def generate_documents(
     steps: dict[str, list[Column]] = {}
     for c in compiled.values():
         for name, uses in c.usage.counters.items():
-            counters[name] = counters.get(name, 0) + uses
+            if name in counters:
+                raise TemplateError(f"counter {name!r} is used by several templates of one job")
+            counters[name] = uses
         for name, cols in c.increment_steps.items():
-            steps.setdefault(name, []).extend(cols)
-    if len(compiled) > 1 and (counters or steps):
-        raise TemplateError("named series shared by several templates need one template per job")
+            if name in steps:
+                raise TemplateError(f"series {name!r} is used by several templates of one job")
+            steps[name] = list(cols)
     helpers = {f"_ctr_{name}": row * F.lit(uses) for name, uses in counters.items()}
     for name, cols in steps.items():
         total = cols[0]
