@@ -366,3 +366,15 @@ def board(spark: SparkSession, tables_dir: str) -> DataFrame:
     (dimension, key, position) with its count, null when the key is unseen."""
     keys = spark.read.parquet(table_path(tables_dir, "dashboard_keys"))
     return count_board(all_counts(spark, tables_dir), keys).select("dimension", "key", "position", "count")
+
+
+def rekey_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Re-key every valid message by its vehicle id and write it to a separate
+    topic (refusing the topic it reads); returns what the target holds as
+    ``(partition, offset, new_key, value)``."""
+    source = table_path(tables_dir, TOPIC_TABLE)
+    root = target or new_work_dir(spark, "rekey")
+    check_target(source, root)
+    out = rekeyed(spark, tables_dir)
+    write_topic(out, root)
+    return spark.read.parquet(root).select("partition", "offset", "new_key", "value")

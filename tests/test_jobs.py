@@ -32,3 +32,5 @@ def test_rekey_refuses_its_own_topic(spark, tables):
 
     with pytest.raises(ValueError):
         tracking.rekey_republish(spark, tables, target=f"{tables}/tracking_topic.parquet")
+    with pytest.raises(ValueError):
+        tracking.rekey_job(spark, tables, target=f"{tables}/tracking_topic.parquet/")

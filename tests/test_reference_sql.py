@@ -39,6 +39,7 @@ CASES = [
     (tracking.console_job, tracking_sql.GROUP_COUNT_LINES_SQL),
     (tracking.changelog_feed_job, tracking_sql.CHANGELOG_FEED_SQL),
     (tracking.board, tracking_sql.BOARD_SQL),
+    (tracking.rekey_job, tracking_sql.REKEYED_SQL),
     (logs.parsed_lines, logs_sql.PARSED_LINES_SQL),
     (logs.log_counts, logs_sql.LOG_COUNTS_SQL),
     (text.headers, text_sql.HEADERS_SQL),
