@@ -29,7 +29,7 @@ from fleetlens.operators.rollup import stream_time_rollup
 from fleetlens.operators.transforms import tokenize
 from fleetlens.sinks.delivery import print_lines
 from fleetlens.sources.topic import RECORD_ID
-from fleetlens.streaming.state import add_to_totals, read_current, upsert
+from fleetlens.streaming.state import VersionLog, add_to_totals, read_current, upsert
 
 COUNTS_SCHEMA = "dimension string, key string, count bigint"
 
@@ -70,13 +70,15 @@ def start_counts(
     spark = envelope_stream.sparkSession
     counts = dimension_keys(unique_messages(envelope_stream, replay_horizon)).groupBy("dimension", "key").count()
 
+    versions = VersionLog()
+
     def merge(updates: DataFrame, batch_id: int) -> None:
         updates = updates.select("dimension", "key", F.col("count").cast("bigint").alias("count")).persist()
         if updates.isEmpty():
             updates.unpersist()
             return
         try:
-            upsert(spark, updates, table_dir, ["dimension", "key"], batch_id, COUNTS_SCHEMA)
+            upsert(spark, updates, table_dir, ["dimension", "key"], batch_id, COUNTS_SCHEMA, versions=versions)
             if on_update is not None:
                 on_update(updates, batch_id)
         finally:
@@ -114,6 +116,8 @@ def start_changelog(
     spark = envelope_stream.sparkSession
     messages = unique_messages(envelope_stream, replay_horizon)
 
+    versions = VersionLog()
+
     def step(batch: DataFrame, batch_id: int) -> None:
         long = dimension_keys(
             batch.select("partition", "offset", "broker_time", *[f for _, f in DIMENSIONS]),
@@ -127,7 +131,7 @@ def start_changelog(
             )
             out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
             increments = long.groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("count"))
-            add_to_totals(spark, increments, state_dir, ["dimension", "key"], "count", batch_id, CHANGELOG_TOTALS_SCHEMA)
+            add_to_totals(spark, increments, state_dir, ["dimension", "key"], "count", batch_id, CHANGELOG_TOTALS_SCHEMA, versions=versions)
         finally:
             long.unpersist()
 
@@ -186,8 +190,10 @@ def start_word_counts(
     unique = text_stream.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
     counts = tokenize(unique, "value").groupBy("word").count()
 
+    versions = VersionLog()
+
     def merge(updates: DataFrame, batch_id: int) -> None:
-        upsert(spark, updates.select("word", F.col("count").cast("bigint").alias("count")), table_dir, ["word"], batch_id, "word string, count bigint")
+        upsert(spark, updates.select("word", F.col("count").cast("bigint").alias("count")), table_dir, ["word"], batch_id, "word string, count bigint", versions=versions)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, name, trigger)
 
@@ -208,12 +214,14 @@ def start_login_counts(
     unique = audit_stream.withWatermark("received_at", replay_horizon).dropDuplicatesWithinWatermark(["event_uuid"])
     logins = unique.filter((F.col("action") == "LOGIN") & F.col("actor").isNotNull()).groupBy("actor").count()
 
+    versions = VersionLog()
+
     def merge(updates: DataFrame, batch_id: int) -> None:
         updates = updates.select("actor", F.col("count").cast("bigint").alias("logins")).persist()
         try:
             if print_updates:
                 print_lines(updates.select(F.concat(F.col("actor"), F.lit(": "), F.col("logins").cast("string")).alias("line")))
-            upsert(spark, updates, table_dir, ["actor"], batch_id, "actor string, logins bigint")
+            upsert(spark, updates, table_dir, ["actor"], batch_id, "actor string, logins bigint", versions=versions)
         finally:
             updates.unpersist()
 
@@ -237,9 +245,11 @@ def start_board(
     cells = keys.select("dimension", "key", "position").dropDuplicates(["dimension", "key"])
     schema = "dimension string, key string, position int, count bigint"
 
+    versions = VersionLog()
+
     def update_board(updates: DataFrame, batch_id: int) -> None:
         changed = cells.join(updates, ["dimension", "key"], "inner").select("dimension", "key", "position", "count")
-        upsert(spark, changed, board_dir, ["dimension", "key"], batch_id, schema)
+        upsert(spark, changed, board_dir, ["dimension", "key"], batch_id, schema, versions=versions)
 
     counts = dimension_keys(unique_messages(envelope_stream, replay_horizon)).groupBy("dimension", "key").count()
     updates = counts.select("dimension", "key", F.col("count").cast("bigint").alias("count"))
@@ -282,8 +292,10 @@ def start_stage_counts(
     spark = stage_stream.sparkSession
     counts = stage_stream.filter(F.col("vehicle_id").isNotNull()).groupBy(F.col("vehicle_id").alias("key")).count()
 
+    versions = VersionLog()
+
     def merge(updates: DataFrame, batch_id: int) -> None:
-        upsert(spark, updates.select("key", F.col("count").cast("bigint").alias("count")), table_dir, ["key"], batch_id, "key string, count bigint")
+        upsert(spark, updates.select("key", F.col("count").cast("bigint").alias("count")), table_dir, ["key"], batch_id, "key string, count bigint", versions=versions)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, name, trigger)
 

@@ -30,6 +30,33 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
+class VersionLog:
+    """Versions a running job wrote in this run, so it can drop old ones.
+
+    A streaming job writes one version per batch; without clean-up the folder
+    grows with the number of batches. After each new version is committed,
+    versions this run wrote earlier than the newest ``keep`` are deleted.
+    Versions from earlier runs are left alone.
+    """
+
+    def __init__(self, keep: int = 2):
+        self.keep = keep
+        self.written: list[int] = []
+
+    def committed(self, spark: SparkSession, table_dir: str, version: int) -> None:
+        if version not in self.written:
+            self.written.append(version)
+        self.written.sort()
+        stale, self.written = self.written[: -self.keep], self.written[-self.keep :]
+        if not stale:
+            return
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for v in stale:
+            path = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/v={v}")
+            path.getFileSystem(conf).delete(path, True)
+
+
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
     """The newest complete version (below ``before`` when given), or None."""
     versions = [v for v in _versions(spark, table_dir) if before is None or v < before]
@@ -51,6 +78,7 @@ def upsert(
     keys: Sequence[str],
     batch_id: int,
     schema: str,
+    versions: VersionLog | None = None,
 ) -> None:
     """Merge ``updates`` into the table as version ``batch_id``: keys in the
     updates are overwritten, new keys inserted, other rows kept."""
@@ -59,6 +87,8 @@ def upsert(
     kept = previous.join(updates.select(*keys), list(keys), "left_anti")
     merged = kept.select(*cols).unionByName(updates.select(*cols))
     merged.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+    if versions is not None:
+        versions.committed(spark, table_dir, batch_id)
 
 
 def add_to_totals(
@@ -69,9 +99,12 @@ def add_to_totals(
     value: str,
     batch_id: int,
     schema: str,
+    versions: VersionLog | None = None,
 ) -> None:
     """Add per-key increments to the running totals and store them as version ``batch_id``."""
     previous = read_current(spark, table_dir, schema, before=batch_id)
     both = previous.select(*keys, F.col(value)).unionByName(increments.select(*keys, F.col(value)))
     totals = both.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
     totals.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+    if versions is not None:
+        versions.committed(spark, table_dir, batch_id)
