@@ -33,6 +33,7 @@ from fleetlens.session import new_work_dir, stage, table_path
 from fleetlens.sinks.delivery import (
     FolderClient,
     count_records,
+    format_lines,
     print_lines,
     publish,
     read_rollup,
@@ -196,8 +197,7 @@ def vehicle_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Printable count lines per group: ``'GP1: 3'``."""
-    counts = count_by_group(spark, tables_dir)
-    return counts.select(F.concat(F.col("key"), F.lit(": "), F.col("count").cast("string")).alias("line"))
+    return format_lines(count_by_group(spark, tables_dir), "%s: %d", "key", "count")
 
 
 def timed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

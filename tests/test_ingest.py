@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators.ingest import decode_tracking, ingest_documents, ingest_json, ingest_lines
+from fleetlens.operators.ingest import decode_tracking, ingest_documents, ingest_json, ingest_lines, tracking_reason
 from fleetlens.operators.transforms import split_header, tokenize
 
 # Made-up payloads covering each decoding rule.
@@ -118,3 +118,8 @@ def test_tokenize_positions_and_unicode(spark):
     assert [w for o, _, w in got if o == 0] == ["café", "café", "naïve_x", "42", "it", "s"]
     assert [(p, w) for o, p, w in got if o == 1] == [(0, "hello"), (1, "world")]
     assert not [g for g in got if g[0] in (2, 3)]
+
+
+def test_reason_column_alone(spark):
+    got = [r[0] for r in _frame(spark).select(tracking_reason(F.col("value"))).collect()]
+    assert got == [strict for _, strict, _ in PAYLOADS]
