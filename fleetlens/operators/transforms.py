@@ -146,33 +146,42 @@ def flatten_json(df: DataFrame, doc_col: str = "doc", keep: tuple[str, ...] = ("
 
     Each level is one ``explode`` that replaces a container by its children
     and passes leaves through, so the plan is a chain of ``max_depth`` narrow
-    steps in one stage. A document nested deeper than ``max_depth`` fails the
-    job with an error instead of being cut short.
+    steps in one stage. Every node records whether it is a leaf when it is
+    created, so leaves are not inspected again at later levels. A document
+    nested deeper than ``max_depth`` fails the job with an error instead of
+    being cut short.
     """
-    node = "struct<path:string,v:variant>"
-    cur = df.filter(F.col(doc_col).isNotNull()).select(*keep, F.lit("").alias("path"), F.col(doc_col).alias("v"))
+    node = "struct<path:string,v:variant,leaf:boolean>"
+
+    def is_leaf(x: Column) -> Column:
+        return as_object(x).isNull() & as_array(x).isNull()
+
+    cur = df.filter(F.col(doc_col).isNotNull()).select(
+        *keep, F.lit("").alias("path"), F.col(doc_col).alias("v"), is_leaf(F.col(doc_col)).alias("leaf")
+    )
     for _ in range(max_depth):
         obj = as_object(F.col("v"))
         arr = as_array(F.col("v"))
         children = (
-            F.when(
+            F.when(F.col("leaf"), F.array(F.struct(F.col("path").alias("path"), F.col("v").alias("v"), F.lit(True).alias("leaf"))))
+            .when(
                 obj.isNotNull(),
-                F.transform(F.map_entries(obj), lambda e: F.struct(_child_path(F.col("path"), e["key"]).alias("path"), e["value"].alias("v"))),
+                F.transform(
+                    F.map_entries(obj),
+                    lambda e: F.struct(_child_path(F.col("path"), e["key"]).alias("path"), e["value"].alias("v"), is_leaf(e["value"]).alias("leaf")),
+                ),
             )
-            .when(
-                arr.isNotNull(),
+            .otherwise(
                 F.transform(
                     arr,
                     lambda x, i: F.struct(
-                        F.concat(F.col("path"), F.lit("["), i.cast("string"), F.lit("]")).alias("path"), x.alias("v")
+                        F.concat(F.col("path"), F.lit("["), i.cast("string"), F.lit("]")).alias("path"), x.alias("v"), is_leaf(x).alias("leaf")
                     ),
-                ),
+                )
             )
-            .otherwise(F.array(F.struct(F.col("path").alias("path"), F.col("v").alias("v"))))
         ).cast(f"array<{node}>")
-        cur = cur.select(*keep, F.explode(children).alias("_n")).select(*keep, "_n.path", "_n.v")
-    too_deep = as_object(F.col("v")).isNotNull() | as_array(F.col("v")).isNotNull()
-    value = F.when(too_deep, F.raise_error(F.lit(f"document nested deeper than max_depth={max_depth}"))).otherwise(
+        cur = cur.select(*keep, F.explode(children).alias("_n")).select(*keep, "_n.path", "_n.v", "_n.leaf")
+    value = F.when(~F.col("leaf"), F.raise_error(F.lit(f"document nested deeper than max_depth={max_depth}"))).otherwise(
         F.to_json(F.col("v"))
     )
     return cur.select(*keep, "path", value.alias("value"))
