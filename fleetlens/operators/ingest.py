@@ -122,14 +122,29 @@ def ingest_json(
     return rows, rejects
 
 
-def ingest_documents(df: DataFrame, body_col: str = "body") -> DataFrame:
+def ingest_documents(df: DataFrame, body_col: str = "body", paths: dict[str, str] | None = None) -> DataFrame:
     """Load JSON of unknown shape into a variant column ``doc`` plus its root ``kind``.
 
     ``doc`` is null when the body is null, malformed, truncated or repeats a
-    key in one object; the text ``null`` gives a JSON null variant.
+    key in one object; the text ``null`` gives a JSON null variant. ``paths``
+    maps new column names to JSON paths (``$.a.b``, ``$.items[0]``) read from
+    each document as variants; a missing path gives null.
     """
     doc = parse_single_value(F.col(body_col))
-    return df.withColumn("doc", doc).withColumn("kind", json_kind(F.col("doc")))
+    out = df.withColumn("doc", doc).withColumn("kind", json_kind(F.col("doc")))
+    if paths:
+        out = out.withColumns({name: F.try_variant_get(F.col("doc"), path, "variant") for name, path in paths.items()})
+    return out
+
+
+def with_ingestion_time(df: DataFrame, clock=None, name: str = "ingested_at") -> DataFrame:
+    """Stamp rows with the processing clock instead of any time they carry.
+
+    ``current_timestamp()`` is fixed for one query run, and for one
+    micro-batch in a stream; pass ``clock`` (a Column) to use another clock,
+    for example a fixed time in tests.
+    """
+    return df.withColumn(name, clock if clock is not None else F.current_timestamp())
 
 
 # Separator placed between the six groups when they are rewritten into one string.

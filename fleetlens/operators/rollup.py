@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json import json_scalar
-from fleetlens.functions.time import block_for, block_number, bucket_end, bucket_start, interval_seconds
+from fleetlens.functions.time import block_for, block_number, bucket_end, bucket_start, interval_seconds, parse_event_time
 
 
 def time_rollup(
@@ -29,12 +29,21 @@ def time_rollup(
     *,
     granularity: str = "minute",
     count_name: str = "events",
+    ts_format: str | None = None,
 ) -> DataFrame:
     """Count rows per ``bucket_start`` of ``ts`` and ``dims``; rows without a time are left out.
 
-    Null dimension values form their own group.
+    Null dimension values form their own group. ``ts_format`` reads a time
+    that is not yet a timestamp: ``"auto"`` takes ISO-8601 text or epoch
+    millisecond digits, ``"millis"`` epoch milliseconds.
     """
     ts_col = F.col(ts) if isinstance(ts, str) else ts
+    if ts_format == "auto":
+        ts_col = parse_event_time(ts_col.cast("string"))
+    elif ts_format == "millis":
+        ts_col = F.timestamp_millis(ts_col.cast("bigint"))
+    elif ts_format is not None:
+        raise ValueError("ts_format is None, 'auto' or 'millis'")
     dim_cols = [F.col(d) if isinstance(d, str) else d for d in dims]
     timed = df.select(bucket_start(ts_col, granularity).alias("bucket_start"), *dim_cols)
     return (
@@ -131,3 +140,40 @@ def stream_time_rollup(
 def geo_dimension(lat: Column, lon: Column) -> Column:
     """Latitude and longitude merged into one ``"lat,lon"`` dimension."""
     return F.concat_ws(",", json_scalar(lat), json_scalar(lon))
+
+
+def time_rollup_auto(
+    df: DataFrame,
+    ts: str,
+    *,
+    geo: tuple[str, str] | None = ("location.lat", "location.lon"),
+    exclude: Sequence[str] = (),
+    granularity: str = "minute",
+    ts_format: str | None = None,
+    count_name: str = "events",
+) -> DataFrame:
+    """A rollup whose dimensions are all flattened fields of the rows except
+    the time, the ``exclude``d columns and the two ``geo`` leaves, which merge
+    into one ``geo`` dimension (``"lat,lon"``, null when either is missing).
+
+    Dimensions are the sorted ``(path, value)`` leaves of each row, so rows
+    of any shape group together exactly when their leaves agree.
+    """
+    from fleetlens.operators.transforms import flatten_entries
+
+    columns = [c for c in df.columns if c != ts and c not in exclude]
+
+    def shape(entries: Column) -> Column:
+        if geo is None:
+            return F.struct(F.array_sort(entries).alias("dimensions"), F.lit(None).cast("string").alias("geo"))
+        lat = F.try_element_at(F.filter(entries, lambda e: e["path"] == geo[0]), F.lit(1))["value"]
+        lon = F.try_element_at(F.filter(entries, lambda e: e["path"] == geo[1]), F.lit(1))["value"]
+        geo_col = F.when((lat != "null") & (lon != "null"), F.concat_ws(",", lat, lon))
+        dims = F.array_sort(F.filter(entries, lambda e: ~e["path"].isin(*geo)))
+        return F.struct(dims.alias("dimensions"), geo_col.alias("geo"))
+
+    # The leaves are built once per row and bound by the lambda, then split
+    # into dimensions and geo inside a generator.
+    shaped = F.transform(F.array(flatten_entries(df, columns)), shape)
+    rows = df.select(F.col(ts).alias("_ts"), F.inline(shaped))
+    return time_rollup(rows, "_ts", ["geo", "dimensions"], granularity=granularity, ts_format=ts_format, count_name=count_name)

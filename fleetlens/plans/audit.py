@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import millis_time
 from fleetlens.operators.counts import count_by
-from fleetlens.operators.rollup import drop_late_in_order, geo_dimension, time_rollup, with_late_flag
-from fleetlens.operators.transforms import flatten, flatten_entries
+from fleetlens.operators.rollup import drop_late_in_order, time_rollup, time_rollup_auto, with_late_flag
+from fleetlens.operators.transforms import flatten
 from fleetlens.session import new_work_dir, read_table, stage
 from fleetlens.sinks.delivery import (
     FolderClient,
@@ -100,17 +100,9 @@ def flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
 def auto_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute rollup whose dimensions are all flattened fields but the time,
     the event id and the arrival time, with latitude and longitude merged
-    into one ``geo`` dimension.
-
-    Dimensions are kept as a sorted list of ``(path, value)`` pairs, so
-    events of any shape group together when their leaves agree.
-    """
-    events = _timed(audit_events(spark, tables_dir))
-    dims_cols = ["system", "actor", "action", "objects", "message"]
-    entries = F.array_sort(flatten_entries(events, dims_cols))
-    geo = F.when(F.col("location").isNotNull(), geo_dimension(F.col("location.lat"), F.col("location.lon")))
-    rows = events.select("event_time", entries.alias("dimensions"), geo.alias("geo"))
-    return time_rollup(rows, "event_time", ["geo", "dimensions"])
+    into one ``geo`` dimension."""
+    events = audit_events(spark, tables_dir)
+    return time_rollup_auto(events, "timestamp", exclude=("event_uuid", "received_at"), ts_format="millis")
 
 
 def records_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

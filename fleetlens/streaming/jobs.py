@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.changelog import running_count
 from fleetlens.operators.counts import DIMENSIONS, dimension_keys
-from fleetlens.operators.ingest import TRACKING_FIELDS, decode_tracking
+from fleetlens.operators.ingest import TRACKING_FIELDS, decode_tracking, with_ingestion_time
 from fleetlens.operators.rollup import stream_time_rollup
 from fleetlens.operators.transforms import tokenize
 from fleetlens.sinks.delivery import print_lines
@@ -274,9 +274,7 @@ def start_ingestion_stamp(
 ) -> StreamingQuery:
     """Stamp every valid message with the processing clock of its micro-batch
     (``current_timestamp()`` is fixed per batch) and append it to ``out_dir``."""
-    stamped = unique_messages(envelope_stream, replay_horizon).select(
-        "partition", "offset", "vehicle_id", "event", F.current_timestamp().alias("ingested_at")
-    )
+    stamped = with_ingestion_time(unique_messages(envelope_stream, replay_horizon).select("partition", "offset", "vehicle_id", "event"))
     return _start(stamped.writeStream.format("parquet").option("path", out_dir), checkpoint, name, trigger)
 
 

@@ -123,3 +123,13 @@ def test_tokenize_positions_and_unicode(spark):
 def test_reason_column_alone(spark):
     got = [r[0] for r in _frame(spark).select(tracking_reason(F.col("value"))).collect()]
     assert got == [strict for _, strict, _ in PAYLOADS]
+
+
+def test_documents_paths_and_ingestion_time(spark):
+    from fleetlens.operators.ingest import with_ingestion_time
+
+    df = spark.createDataFrame([(1, '{"a":{"b":[10,{"c":"x"}]}}'), (2, "[1]")], "doc_id bigint, body string")
+    got = ingest_documents(df, paths={"b0": "$.a.b[0]", "c": "$.a.b[1].c"}).select("doc_id", F.to_json("b0").alias("b0"), F.to_json("c").alias("c"))
+    assert {(r["doc_id"], r["b0"], r["c"]) for r in got.collect()} == {(1, "10", '"x"'), (2, None, None)}
+    stamped = with_ingestion_time(df).select("ingested_at").distinct().collect()
+    assert len(stamped) == 1 and stamped[0][0] is not None

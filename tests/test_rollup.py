@@ -96,3 +96,24 @@ def test_time_rollup_null_dimension_is_a_group(spark):
     df = spark.createDataFrame([(at(1, 0, 5), None), (at(1, 0, 50), None), (None, "a")], "ts timestamp, k string")
     got = {(r["bucket_start"], r["k"], r["events"]) for r in time_rollup(df, "ts", ["k"]).collect()}
     assert got == {(at(1, 0), None, 2)}
+
+
+def test_time_rollup_reads_text_or_millis(spark):
+    df = spark.createDataFrame([("2026-03-01T10:00:05Z", 1772359205000, "a"), ("1772359210000", 1772359210000, "a")], "t string, ms bigint, k string")
+    by_text = {(r["bucket_start"], r["k"], r["events"]) for r in time_rollup(df, "t", ["k"], ts_format="auto").collect()}
+    by_millis = {(r["bucket_start"], r["k"], r["events"]) for r in time_rollup(df, "ms", ["k"], ts_format="millis").collect()}
+    assert by_text == by_millis == {(at(10, 0), "a", 2)}
+
+
+def test_auto_dimensions_merge_geo(spark):
+    from fleetlens.operators.rollup import time_rollup_auto
+
+    rows = [
+        (at(9, 0, 1), "WEB", {"lat": 1.5, "lon": 2.0}),
+        (at(9, 0, 2), "WEB", {"lat": 1.5, "lon": 2.0}),
+        (at(9, 0, 3), "WEB", {"lat": 1.5, "lon": None}),
+        (at(9, 0, 4), "AD", None),
+    ]
+    df = spark.createDataFrame(rows, "ts timestamp, system string, location struct<lat:double,lon:double>")
+    got = {(r["geo"], tuple((e["path"], e["value"]) for e in r["dimensions"]), r["events"]) for r in time_rollup_auto(df, "ts").collect()}
+    assert got == {("1.5,2.0", (("system", '"WEB"'),), 2), (None, (("system", '"WEB"'),), 1), (None, (("system", '"AD"'),), 1)}
