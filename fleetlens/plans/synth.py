@@ -25,12 +25,12 @@ WORKFLOW_START = "2026-03-01T00:00:00Z"
 
 def templates(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     """Template bodies by name."""
-    return read_templates(read_table(spark, tables_dir, TEMPLATES_TABLE))
+    return read_templates(read_table(spark, tables_dir, TEMPLATES_TABLE, spread_rows=False))
 
 
 def workflows(spark: SparkSession, tables_dir: str):
     """Workflows by name."""
-    return {wf.name: wf for wf in read_workflows(read_table(spark, tables_dir, STEPS_TABLE))}
+    return {wf.name: wf for wf in read_workflows(read_table(spark, tables_dir, STEPS_TABLE, spread_rows=False))}
 
 
 def door_audit_table(spark: SparkSession, tables_dir: str) -> DataFrame:

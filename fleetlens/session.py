@@ -50,10 +50,12 @@ def spread(df):
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str):
+def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread_rows: bool = True):
     """Read table ``name`` from a folder holding one Parquet file per table,
-    spread over the cluster's cores (see :func:`spread`)."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    spread over the cluster's cores (see :func:`spread`). Small configuration
+    tables read with ``spread_rows=False`` skip that step."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def ship_with_tasks() -> None:
