@@ -72,3 +72,14 @@ def test_ingestion_time_per_batch(spark, tables, workdir):
     out = spark.read.parquet(f"{workdir}/out")
     assert out.count() == tracking.strict_rows(spark, tables).count()
     assert out.select("ingested_at").distinct().count() <= 3
+
+
+def test_event_rollup_emits_each_bucket_once(spark, tables, workdir):
+    topic = spark.read.parquet(f"{tables}/tracking_topic.parquet")
+    feed(spark, topic, "timestamp", f"{workdir}/src",
+         lambda s: jobs.start_event_rollup(s, ["event"], f"{workdir}/out", f"{workdir}/ckpt"), replay_last=True)
+    got = spark.read.schema("bucket_start timestamp, event string, events bigint").parquet(f"{workdir}/out").collect()
+    keys = [(r["bucket_start"], r["event"]) for r in got]
+    assert keys and len(keys) == len(set(keys))
+    batch = {(r["bucket_start"], r["event"]): r["events"] for r in tracking.event_minute_rollup(spark, tables).collect()}
+    assert all(r["events"] <= batch[(r["bucket_start"], r["event"])] for r in got)
