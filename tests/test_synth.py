@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +190,18 @@ def test_stream_rows_equal_batch_rows(spark, templates, workdir):
     got = spark.read.parquet(f"{workdir}/out").drop("timestamp", "batch")
     batch = generate(spark, templates["door_audit"], 600, seed=7).drop("timestamp")
     assert got.count() == 600 and got.exceptAll(batch).count() == 0
+
+
+def test_custom_kind_can_wrap_a_pandas_udf(spark):
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def plate_text(h: pd.Series) -> pd.Series:
+        return h.map(lambda x: f"P-{abs(int(x)) % 10000:04d}")
+
+    kinds = {"plate": lambda draws: plate_text(draws("plate"))}
+    a = generate(spark, {"p": "plate()", "n": "integer(1, 3)"}, 500, seed=3, functions=kinds, num_partitions=2)
+    b = generate(spark, {"p": "plate()", "n": "integer(1, 3)"}, 500, seed=3, functions=kinds, num_partitions=5)
+    rows = a.collect()
+    assert all(re.fullmatch(r"P-\d{4}", r["p"]) for r in rows)
+    assert a.exceptAll(b).count() == 0
