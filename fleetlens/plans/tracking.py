@@ -31,11 +31,10 @@ from fleetlens.operators.transforms import drop_null_records, event_log
 from fleetlens.functions.time import parse_event_time
 from fleetlens.session import new_work_dir, stage, table_path
 from fleetlens.sinks.delivery import (
-    FolderClient,
     count_records,
     format_lines,
+    write_routed,
     print_lines,
-    publish,
     read_rollup,
     read_topic_folder,
     write_rollup,
@@ -332,13 +331,14 @@ def count_records_job(spark: SparkSession, tables_dir: str, target: str | None =
 
 
 def feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver each current count as a JSON message to its feed and return
-    what the feeds received as ``(destination, payload)``."""
+    """Deliver each current count as a JSON message to its feed (a topic per
+    destination) and return what the feeds hold as ``(destination, payload)``."""
     root = out_dir or new_work_dir(spark, "count-feeds")
     messages = current_feed(spark, tables_dir)
-    publish(messages, lambda: FolderClient(root), topic="/topic/track", qos=0, topic_col="destination", payload_col="payload")
-    received = spark.read.schema("topic string, qos int, payload string").json(root)
-    return received.select(F.col("topic").alias("destination"), "payload")
+    records = messages.select("destination", F.lit(None).cast("binary").alias("key"), F.encode("payload", "UTF-8").alias("value"))
+    write_routed(records, root, topic_col="destination")
+    received = read_topic_folder(spark, root)
+    return received.select(F.col("topic").alias("destination"), F.col("value").cast("string").alias("payload"))
 
 
 def console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,14 +350,15 @@ def console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def changelog_feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every count update twice: as a binary record keyed by the key
-    with an 8-byte count to a count topic, and as a JSON message to its
-    dimension's feed. The updates are computed once and stored first; both
+    with an 8-byte count to a count topic, and as a JSON message routed to
+    its dimension's feed topic. The updates are computed once and stored first; both
     deliveries read the stored copy, which is returned."""
     root = out_dir or new_work_dir(spark, "changelog-feed")
     changelog_feed(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/updates")
     updates = spark.read.parquet(f"{root}/updates")
     write_topic(updates.select(F.encode("key", "UTF-8").alias("key"), F.col("value_bytes").alias("value")), f"{root}/counts")
-    publish(updates, lambda: FolderClient(f"{root}/feeds"), topic="/topic/track", qos=0, topic_col="destination", payload_col="payload")
+    feed = updates.select("destination", F.encode("key", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"))
+    write_routed(feed, f"{root}/feeds", topic_col="destination")
     return updates
 
 

@@ -79,6 +79,37 @@ def write_topic(
     records.write.mode("overwrite").format(fmt).options(**(options or {})).save(f"{target.rstrip('/')}/batch={batch_id}")
 
 
+def write_routed(
+    records: DataFrame,
+    target: str,
+    *,
+    topic_col: str = "topic",
+    fmt: str = "parquet",
+    batch_id: int = 0,
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Write ``(topic, key, value)`` records, each to the topic its row names.
+
+    With ``fmt="kafka"`` Spark's Kafka sink routes every row by its ``topic``
+    column. Other formats write one folder per topic under
+    ``target/batch=<batch_id>``, replacing an earlier attempt of the batch.
+    Everything stays on the JVM, so routing costs no Python per row.
+    """
+    rows = records.withColumnRenamed(topic_col, "topic") if topic_col != "topic" else records
+    if fmt == "kafka":
+        rows.select("topic", "key", "value").write.format("kafka").options(**(options or {})).save()
+        return
+    safe = F.regexp_replace(F.col("topic"), "/", "_")
+    (
+        rows.withColumn("route", safe)
+        .write.mode("overwrite")
+        .format(fmt)
+        .options(**(options or {}))
+        .partitionBy("route")
+        .save(f"{target.rstrip('/')}/batch={batch_id}")
+    )
+
+
 def read_topic_folder(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Read back every batch written by :func:`write_topic` into a folder."""
     return spark.read.format(fmt).load(target)

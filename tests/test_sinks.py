@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.sinks.delivery import FolderClient, fan_out, json_value, publish, read_topic_folder, to_records, write_json, write_topic
+from fleetlens.sinks.delivery import FolderClient, fan_out, json_value, publish, read_topic_folder, to_records, write_json, write_routed, write_topic
 
 EVENTS = [
     ("e1", 1772323200000, "BADGE", "ann", "LOGIN", ["Hall A"], {"lat": 1.5, "lon": None}, "héllo \"x\""),
@@ -57,3 +57,13 @@ def test_fan_out_needs_a_sink_and_writes_each(spark, workdir):
         fan_out(df, {})
     fan_out(df, {"a": lambda d: d.write.parquet(f"{workdir}/a"), "b": lambda d: d.write.parquet(f"{workdir}/b")})
     assert spark.read.parquet(f"{workdir}/a").count() == 2 and spark.read.parquet(f"{workdir}/b").count() == 2
+
+
+def test_routed_records_land_in_their_topics(spark, workdir):
+    rows = [("/topic/a", b"k1", b"v1"), ("/topic/b", None, b"v2"), ("/topic/a", b"k3", b"v3")]
+    df = spark.createDataFrame(rows, "destination string, key binary, value binary")
+    for _ in range(2):
+        write_routed(df, workdir, topic_col="destination", batch_id=4)
+    back = read_topic_folder(spark, workdir)
+    got = sorted((r["topic"], r["route"], bytes(r["value"])) for r in back.collect())
+    assert got == [("/topic/a", "_topic_a", b"v1"), ("/topic/a", "_topic_a", b"v3"), ("/topic/b", "_topic_b", b"v2")]
