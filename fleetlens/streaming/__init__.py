@@ -1,0 +1 @@
+"""Structured Streaming jobs and the versioned tables they keep current."""
