@@ -77,11 +77,23 @@ def count_changelog(
     return running_count(rows, ["key"], order, block=block)
 
 
-def latest_by_key(changelog: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "count") -> DataFrame:
+def latest_by_key(
+    changelog: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str = "count",
+    *,
+    rising: bool = False,
+) -> DataFrame:
     """The last update per key in ``order`` wins.
 
     ``max_by`` is an aggregate, so it is partially computed before the shuffle
-    and a hot key costs one row per task.
+    and a hot key costs one row per task. With ``rising=True`` (values that
+    only grow along the order, such as absolute running counts) the last
+    update is also the largest, and a plain ``max`` gives it with a hash
+    aggregate instead of a sort-based one.
     """
+    if rising:
+        return changelog.groupBy(*keys).agg(F.max(F.col(value)).alias(value))
     ordering = F.struct(*[F.col(c) for c in order])
     return changelog.groupBy(*keys).agg(F.max_by(F.col(value), ordering).alias(value))

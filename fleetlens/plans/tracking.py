@@ -180,7 +180,8 @@ def changelog_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last count update per (dimension, key) of the changelog."""
     log = dimension_changelog(spark, tables_dir)
-    return latest_by_key(log, ["dimension", "key"], TOPIC_ORDER)
+    # Updates carry absolute running counts, which only rise along the order.
+    return latest_by_key(log, ["dimension", "key"], TOPIC_ORDER, rising=True)
 
 
 def current_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from fleetlens.operators.ingest import TRACKING_FIELDS, decode_tracking, with_in
 from fleetlens.functions.time import interval_seconds
 from fleetlens.operators.rollup import stream_time_rollup
 from fleetlens.operators.transforms import tokenize
-from fleetlens.sinks.delivery import print_lines
+from fleetlens.sinks.delivery import print_lines, write_counts
 from fleetlens.sources.topic import RECORD_ID
 from fleetlens.streaming.state import VersionLog, add_to_totals, read_current, upsert
 
@@ -59,14 +59,17 @@ def start_counts(
     replay_horizon: str = "1 hour",
     trigger: dict | None = None,
     on_update: Callable[[DataFrame, int], None] | None = None,
+    publish_to: str | None = None,
 ) -> StreamingQuery:
     """Keep per-vehicle, group and event counts current.
 
     The count is a streaming aggregation in update mode: each batch emits the
     absolute count of every key it changed, and those updates are merged into
-    the current-counts table at ``table_dir`` (one version per batch).
-    ``on_update(updates, batch_id)`` sees every batch of updates as well, for
-    example to publish them.
+    the current-counts table at ``table_dir`` (one version per batch). With
+    ``publish_to`` every batch's updates are also published there as count
+    records (UTF-8 ``dimension:key`` key, 8-byte big-endian count), one folder
+    per batch id, so a replayed batch rewrites its own records.
+    ``on_update(updates, batch_id)`` sees every batch of updates as well.
     """
     spark = envelope_stream.sparkSession
     counts = dimension_keys(unique_messages(envelope_stream, replay_horizon)).groupBy("dimension", "key").count()
@@ -80,6 +83,9 @@ def start_counts(
             return
         try:
             upsert(spark, updates, table_dir, ["dimension", "key"], batch_id, COUNTS_SCHEMA, versions=versions)
+            if publish_to is not None:
+                keyed = updates.select(F.concat_ws(":", "dimension", "key").alias("key"), "count")
+                write_counts(keyed, publish_to, batch_id=batch_id)
             if on_update is not None:
                 on_update(updates, batch_id)
         finally:

@@ -83,3 +83,17 @@ def test_event_rollup_emits_each_bucket_once(spark, tables, workdir):
     assert keys and len(keys) == len(set(keys))
     batch = {(r["bucket_start"], r["event"]): r["events"] for r in tracking.event_minute_rollup(spark, tables).collect()}
     assert all(r["events"] <= batch[(r["bucket_start"], r["event"])] for r in got)
+
+
+def test_live_counts_publish_absolute_updates(spark, tables, workdir):
+    from fleetlens.operators.counts import bytes_to_count
+
+    topic = spark.read.parquet(f"{tables}/tracking_topic.parquet")
+    feed(spark, topic, "timestamp", f"{workdir}/src",
+         lambda s: jobs.start_counts(s, f"{workdir}/counts", f"{workdir}/ckpt", publish_to=f"{workdir}/updates"))
+    updates = spark.read.parquet(f"{workdir}/updates").select(
+        F.col("key").cast("string").alias("key"), bytes_to_count(F.col("value")).alias("count"), "batch"
+    )
+    latest = {r["key"]: r["count"] for r in updates.groupBy("key").agg(F.max_by("count", "batch").alias("count")).collect()}
+    want = {f"{r['dimension']}:{r['key']}": r["count"] for r in tracking.all_counts(spark, tables).collect()}
+    assert latest == want
