@@ -53,3 +53,16 @@ def test_changelog_windows_are_partitioned_by_key_and_block(spark, tables):
     plan = plan_of(tracking.vehicle_changelog(spark, tables))
     windows = [line for line in plan.splitlines() if line.startswith("Arguments: [row_number()")]
     assert windows and all("_block" in line for line in windows)
+
+
+def test_spread_only_redistributes_small_scans(spark, workdir):
+    from fleetlens.session import spread
+
+    target = spark.sparkContext.defaultParallelism
+    spark.range(0, 1000, 1, target * 3).write.parquet(f"{workdir}/many")
+    spark.range(0, 1000, 1, 1).write.parquet(f"{workdir}/one")
+    many = spark.read.parquet(f"{workdir}/many")
+    assert "Exchange" not in tree(plan_of(spread(many)))
+    one = spark.read.parquet(f"{workdir}/one")
+    assert "RoundRobinPartitioning" in plan_of(spread(one))
+    assert spread(one).rdd.getNumPartitions() == target
