@@ -128,8 +128,21 @@ def flatten_entries(df: DataFrame, columns: list[str] | None = None) -> Column:
 
 
 def flatten(df: DataFrame, columns: list[str] | None = None, name: str = "flat") -> DataFrame:
-    """Add ``flat``: a map from leaf path to JSON text of the leaf (see :func:`flatten_entries`)."""
-    return df.withColumn(name, F.map_from_entries(flatten_entries(df, columns)))
+    """Add ``flat``: a map from leaf path to JSON text of the leaf (see :func:`flatten_entries`).
+
+    Two leaves can share a path (a column named ``a.b`` and a struct ``a``
+    with field ``b``); the later one wins, as in the record's field order.
+    """
+
+    def last_per_path(entries: Column) -> Column:
+        def repeated_later(e: Column, i: Column) -> Column:
+            rest = F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1)))
+            return F.exists(rest, lambda x: x["path"] == e["path"])
+
+        return F.filter(entries, lambda e, i: ~repeated_later(e, i))
+
+    entries = F.transform(F.array(flatten_entries(df, columns)), last_per_path)
+    return df.withColumn(name, F.map_from_entries(F.element_at(entries, 1)))
 
 
 def _child_path(path: Column, key: Column) -> Column:

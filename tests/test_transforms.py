@@ -88,3 +88,10 @@ def test_flatten_typed_rows(spark):
     assert got["u1"] == {"n": "5", "objects[0]": '"a"', "objects[1]": '"b"', "location.lat": "1.5", "location.lon": "null", "message": "null"}
     assert got["u2"] == {"n": "null", "message": '"say \\"hi\\""'}
     assert got["u3"] == {"n": "7", "location.lat": "2.0", "location.lon": "3.25", "message": '"x"'}
+
+
+def test_flatten_later_path_wins(spark):
+    df = spark.createDataFrame([(1, {"b": 2})], "`a.b` int, a struct<b:int>")
+    assert flatten(df).first()["flat"] == {"a.b": "2"}
+    df2 = spark.createDataFrame([({"b": 2}, 1)], "a struct<b:int>, `a.b` int")
+    assert flatten(df2).first()["flat"] == {"a.b": "1"}
