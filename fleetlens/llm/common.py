@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import new_work_dir, table_path
+from fleetlens.session import new_work_dir, ship_with_tasks, table_path
 
 #: A run of white space that separates words.
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -32,3 +33,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df`` passed through ``function`` in Arrow batches, with this package's code sent along."""
+    ship_with_tasks()
+    return df.mapInArrow(function, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm import license_scan, quality_rules, sharding
+from fleetlens.llm import jaccard_join, license_scan, quality_rules, sharding
 from fleetlens.llm.common import read
 
 
@@ -22,3 +22,8 @@ def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place of every document after a full random shuffle."""
     return sharding.shard_listing(read(spark, tables_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents linked by an overlap of 90 % of their three-word shingles."""
+    return jaccard_join.similar_classes(read(spark, tables_dir, "documents"), words=3, percent=90)
