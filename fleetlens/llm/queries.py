@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm import jaccard_join, license_scan, quality_rules, sharding
+from fleetlens.llm import decontamination, jaccard_join, license_scan, quality_rules, sharding
 from fleetlens.llm.common import read
 
 
@@ -27,3 +27,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents linked by an overlap of 90 % of their three-word shingles."""
     return jaccard_join.similar_classes(read(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that passages of benchmark items cover."""
+    return decontamination.overlap_report(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
