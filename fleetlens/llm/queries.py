@@ -3,9 +3,12 @@ session and a folder holding one Parquet table per name."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, jaccard_join, license_scan, quality_rules, sharding
+from fleetlens.llm import decontamination, jaccard_join, license_scan, packing, quality_classifier, quality_rules, sharding
 from fleetlens.llm.common import read
 
 
@@ -32,3 +35,16 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that passages of benchmark items cover."""
     return decontamination.overlap_report(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document from 0 to 1, and the class at 0.3, learnt from the labelled ones."""
+    scored = quality_classifier.scores(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of at most 4096 tokens. The
+    tokenizer's folder comes from the environment variable TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.token_pieces(read(spark, tables_dir, "documents"), tokenizer))
