@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, jaccard_join, license_scan, packing, quality_classifier, quality_rules, sharding
+from fleetlens.llm import decontamination, html_extraction, jaccard_join, license_scan, packing, quality_classifier, quality_rules, sharding
 from fleetlens.llm.common import read
 
 
@@ -48,3 +48,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer's folder comes from the environment variable TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(packing.token_pieces(read(spark, tables_dir, "documents"), tokenizer))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_extraction.extract(read(spark, tables_dir, "pages"))
