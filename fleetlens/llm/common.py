@@ -35,6 +35,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Most ids (8 bytes each) that are broadcast to pick texts; of more, texts are shuffled to them.
+BROADCAST_IDS = 1 << 20
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (or isn't, with how="left_anti"),
+    without a shuffle of texts if the ids are few enough to broadcast."""
+    ids = stored(ids.select("doc_id").distinct(), "ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df`` passed through ``function`` in Arrow batches, with this package's code sent along."""
     ship_with_tasks()

@@ -9,10 +9,16 @@ import numpy as np
 SAMPLE = 8
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order, by doubling the compared length."""
+def suffix_order(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start positions of all suffixes in sorted order, by doubling the compared length.
+    With ``depth``, suffixes that agree in at least so many symbols may stay in order of position."""
     n = len(symbols)
-    rank, length = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
+    packed, length, bits = symbols.astype(np.int64), 1, int(symbols.max()).bit_length()
+    while 2 * length * bits <= 62:
+        later = np.zeros(n, np.int64)
+        later[: max(0, n - length)] = packed[length:]
+        packed, length = (packed << (length * bits)) | later, 2 * length
+    rank = np.unique(packed, return_inverse=True)[1].astype(np.int64)
     while True:
         later = np.zeros(n, np.int64)
         later[: max(0, n - length)] = rank[length:] + 1
@@ -22,7 +28,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         rank = np.empty(n, np.int64)
         rank[order] = steps
         length *= 2
-        if steps[-1] == n - 1:
+        if steps[-1] == n - 1 or depth and length >= depth:
             return order
 
 

@@ -147,7 +147,7 @@ def train(pages: Iterable[str]) -> Model:
             totals[node.label] += 1
             if node.parent >= 0:
                 pairs[nodes[node.parent].label][node.label] += 1
-    odds = {f: log((seen[1][f] + 0.3) / (totals[1] + 0.6)) - log((seen[0][f] + 0.3) / (totals[0] + 0.6)) for f in seen[0] | seen[1]}
+    odds = {f: log((seen[1][f] + 0.05) / (totals[1] + 0.1)) - log((seen[0][f] + 0.05) / (totals[0] + 0.1)) for f in seen[0] | seen[1]}
     return Model(odds, 0.05, tuple(yes / (no + yes) for no, yes in pairs))
 
 

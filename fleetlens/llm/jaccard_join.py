@@ -23,14 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import arrays
-from fleetlens.llm.common import map_batches, stored
+from fleetlens.llm.common import map_batches, stored, with_ids
 from fleetlens.llm.components import components
 
 #: Most shingles in the list that tasks get of the frequent ones (8 bytes each). Others count as rare, which changes
 #: the speed of the join and not its result.
 FREQUENT = 1 << 18
-#: Most ids (8 bytes each) that are broadcast to pick texts; beyond it texts are shuffled instead.
-BROADCAST_IDS = 1 << 20
 
 
 def shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -128,15 +126,14 @@ def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, per
     """Those of ``pairs`` (nodes a, b) whose sets are similar, compared whole."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidate-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = stored(signed.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "candidate-ids")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    ids = signed.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingles(batch.column(0), words))
             yield pa.record_batch({"node": pa.array([node_of(x) for x in found], pa.int64()), "found": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))})
 
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text")
+    texts = with_ids(docs.select("doc_id", "text"), ids).select("text")
     whole = stored(map_batches(texts, sets, "node long, found array<long>").dropDuplicates(["node"]), "candidate-sets")
     joined = pairs.join(whole.toDF("b", "found_b"), "b").join(whole.toDF("a", "found_a"), "a")
     shared = F.size(F.array_intersect("found_a", "found_b"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, html_extraction, jaccard_join, license_scan, packing, quality_classifier, quality_rules, sharding
+from fleetlens.llm import decontamination, html_extraction, jaccard_join, license_scan, packing, passage_dedup, quality_classifier, quality_rules, sharding
 from fleetlens.llm.common import read
 
 
@@ -53,3 +53,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_extraction.extract(read(spark, tables_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 100 bytes that start earlier, too."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return passage_dedup.without_repeats(docs).select("doc_id", "dedup.n_bytes", "dedup.n_removed", "dedup.n_spans", "dedup.kept_sha256")
