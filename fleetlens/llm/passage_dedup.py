@@ -26,8 +26,8 @@ from fleetlens.llm.fm_index import suffix_order
 
 #: Bytes of the strings whose hashes give a window its anchor.
 SEED = 24
-#: Different runs with one anchor that are compared as text; of more, each window is settled by its own hash.
-CROWD = 2000
+#: Different runs with one anchor that are compared as text (about 2 MB); of more, each window is settled by its own hash.
+CROWD = 10_000
 #: Bytes of runs that are sorted together.
 BLOCK_BYTES = 1 << 20
 
