@@ -131,13 +131,21 @@ def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, per
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingles(batch.column(0), words))
-            yield pa.record_batch({"node": pa.array([node_of(x) for x in found], pa.int64()), "found": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))})
+            parts = [np.bincount(x >> np.uint64(56), minlength=256) for x in found]
+            yield pa.record_batch({"node": pa.array([node_of(x) for x in found], pa.int64()), "found": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())), "parts": pa.array(parts, pa.list_(pa.int32()))})
 
     texts = with_ids(docs.select("doc_id", "text"), ids).select("text")
-    whole = stored(map_batches(texts, sets, "node long, found array<long>").dropDuplicates(["node"]), "candidate-sets")
-    joined = pairs.join(whole.toDF("b", "found_b"), "b").join(whole.toDF("a", "found_a"), "a")
-    shared = F.size(F.array_intersect("found_a", "found_b"))
-    return joined.filter(100 * shared >= percent * (F.size("found_a") + F.size("found_b") - shared)).select("a", "b")
+    whole = stored(map_batches(texts, sets, "node long, found array<long>, parts array<int>"), "candidate-sets")
+    enough = lambda shared: 100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)
+
+    def joined(pairs: DataFrame, column: str) -> DataFrame:
+        side = lambda name: whole.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"), F.size("found").alias(f"size_{name}"))
+        return pairs.join(side("b"), "b").join(side("a"), "a")
+
+    # Sets can't share more than the lesser count in each of 256 parts; few unlike pairs get past that.
+    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    near = joined(pairs, "parts").filter(enough(most)).select("a", "b")
+    return joined(near, "found").filter(enough(F.size(F.array_intersect("found_a", "found_b")))).select("a", "b")
 
 
 def similar_classes(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
