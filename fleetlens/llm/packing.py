@@ -35,8 +35,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, tokens: int = 4096, end_id:
     start, length, ids_crc32 (of the ids as little-endian 32-bit numbers) and, with
     ``keep_ids``, the ids.
 
-    ``tokenizer`` is the path of a tokenizer file that treats words apart, with white
-    space as nothing but their border. ``end_id`` follows each text, so an empty or
+    ``tokenizer`` is the path of a tokenizer file that ignores case and tokenizes runs of
+    letters and of signs apart, with white space as nothing but a border. ``end_id`` follows each text, so an empty or
     null text has one id. Only texts of more than ``tokens`` ids are cut.
     """
     with open(tokenizer, encoding="utf-8") as file:
@@ -48,7 +48,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, tokens: int = 4096, end_id:
 
         encode = Tokenizer.from_str(model).encode_batch
         for batch in batches:
-            words = pc.ascii_split_whitespace(batch.column(1).cast(pa.large_string()).fill_null(""))
+            texts = batch.column(1).cast(pa.large_string()).fill_null("")
+            # The model reads capitals as small letters, except in its special tokens, and parts letters from what
+            # follows them. Doing both here leaves fewer distinct words.
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+            texts = pc.replace_substring_regex(texts, r"(\pL)([.,]+)(\s|$)", r"\1 \2\3")
+            words = pc.ascii_split_whitespace(texts)
             flat = words.flatten().dictionary_encode()
             # Each distinct word of the batch is tokenized once.
             known = [x.ids for x in encode(flat.dictionary.to_pylist(), add_special_tokens=False)]
