@@ -20,16 +20,18 @@ def parse_single_value(text: Column) -> Column:
 
     Spark's parser stops after the first complete value and ignores what
     follows it, so ``{"a":1} x`` or ``{"a":1}}`` would pass. The text is
-    therefore parsed as the first item of ``[text, 0]``: trailing garbage or a
-    second value then breaks the array or changes its length. Duplicate keys
+    therefore parsed as the first item of ``[text, mark]``, where the mark is the
+    text's own hash: trailing garbage or a second value then breaks the array, or
+    ends it before the mark, which no text can hold itself. Duplicate keys
     and malformed or truncated text give SQL null. The JSON literal ``null``
     gives a variant null (see :func:`F.is_variant_null`).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
+    mark = F.md5(text.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), mark, F.lit('"]')))
 
     def first_if_whole(items: Column) -> Column:
         sentinel = F.try_element_at(items, F.lit(2))
-        ok = (F.size(items) == 2) & (F.try_variant_get(sentinel, "$", "string") == F.lit("0"))
+        ok = (F.size(items) == 2) & (F.try_variant_get(sentinel, "$", "string") == mark)
         return F.when(ok, F.try_element_at(items, F.lit(1)))
 
     # The lambda binds the parsed array once, so the text is parsed once.
@@ -79,6 +81,15 @@ def scalar_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def member_text(document: Column, name: str, value: Column) -> Column:
+    """:func:`scalar_text` of the member ``name`` of a JSON object, with numbers
+    as ``document`` writes them: a variant keeps 1.50 as 1.5."""
+    written = F.regexp_extract_all(document, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN", "VOID")
+    return F.when(number, F.coalesce(F.get(same, F.lit(0)), scalar_text(value))).otherwise(scalar_text(value))
+
+
 def json_scalar(value: Column, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> Column:
     """Render a typed scalar Column as JSON text: numbers bare, text quoted and
     escaped, timestamps as ISO-8601 UTC text, and null as ``null``.

@@ -21,6 +21,10 @@ _UNIT_SECONDS = {
 }
 
 
+#: The last millisecond of the year 9999.
+LAST_MILLIS = 253_402_300_799_999
+
+
 def interval_seconds(granularity: str | int) -> int:
     """Seconds in a granularity such as ``"minute"``, ``"10 minutes"`` or ``"1 hour"``."""
     if isinstance(granularity, int):
@@ -36,13 +40,15 @@ def interval_seconds(granularity: str | int) -> int:
 def parse_event_time(text: Column) -> Column:
     """Event time from text: ISO-8601 with a zone or ``Z``, a bare
     ``yyyy-MM-dd HH:mm:ss`` read as UTC, or all digits meaning epoch
-    milliseconds. Null, empty or unreadable text gives null."""
+    milliseconds. Null, empty or unreadable text gives null, and so do a time of
+    day without a date and numbers past the year 9999."""
     trimmed = F.trim(text)
     digits = trimmed.rlike(r"^[0-9]+$")
-    millis = F.timestamp_millis(trimmed.try_cast("bigint"))
+    number = trimmed.try_cast("bigint")
+    millis = F.timestamp_millis(F.when(number <= LAST_MILLIS, number))
     with_zone = F.when(trimmed.rlike(_ZONE_AFTER_TIME), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     iso = with_zone.try_cast("timestamp")
-    return F.when(trimmed == "", F.lit(None).cast("timestamp")).when(digits, millis).otherwise(iso)
+    return F.when(digits, millis).when(trimmed.rlike(r"^[0-9]{4}-[0-9]"), iso)
 
 
 def millis_time(millis: Column) -> Column:
@@ -50,6 +56,12 @@ def millis_time(millis: Column) -> Column:
     return F.timestamp_millis(millis)
 
 
+def utc_text(ts: Column) -> Column:
+    """``ts`` in UTC as ``yyyy-MM-dd HH:mm:ss``, whatever the session's time zone and its clock changes."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (start + F.make_dt_interval(secs=F.unix_seconds(ts))).cast("string")
+
+
 def bucket_start(ts: Column, granularity: str | int = "minute") -> Column:
     """Start of the UTC bucket of width ``granularity`` holding ``ts``."""
     width = interval_seconds(granularity) * 1_000_000

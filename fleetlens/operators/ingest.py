@@ -19,7 +19,7 @@ from fleetlens.functions.json import (
     is_container,
     json_kind,
     parse_single_value,
-    scalar_text,
+    member_text,
     utf8_text,
 )
 
@@ -74,7 +74,7 @@ def decode_tracking(df: DataFrame, value_col: str = "value", *, strict: bool = T
             F.array(as_object(d)),
             lambda o: F.struct(
                 _reason(value, d, o, strict).alias("reason"),
-                *[scalar_text(field(o, name)).alias(f"_{name}") for name in TRACKING_FIELDS],
+                *[member_text(utf8_text(value), name, field(o, name)).alias(f"_{name}") for name in TRACKING_FIELDS],
             ),
         )
 

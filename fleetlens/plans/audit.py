@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.time import millis_time
+from fleetlens.functions.time import millis_time, utc_text
 from fleetlens.operators.counts import count_by
 from fleetlens.operators.rollup import drop_late_in_order, time_rollup, time_rollup_auto, with_late_flag
 from fleetlens.operators.transforms import flatten
@@ -117,7 +117,7 @@ def files_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     """Write events as JSON lines in folders per UTC day of arrival and read them back."""
     root = out_dir or new_work_dir(spark, "audit-files")
     events = audit_events(spark, tables_dir)
-    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("received_at").cast("timestamp_ntz")))
+    day = utc_text(F.col("received_at")).substr(1, 10).cast("date")
     write_json(events.withColumn("day", day), root, records_per_file=records_per_file, partition_by=("day",))
     back = spark.read.schema(f"{AUDIT_SCHEMA}, day date, batch int").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(root)
     return back.select("day", *AUDIT_COLUMNS)

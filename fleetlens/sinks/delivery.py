@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json import json_scalar
-from fleetlens.functions.time import bucket_start
+from fleetlens.functions.time import bucket_start, utc_text
 from fleetlens.operators.counts import count_to_bytes
 from fleetlens.operators.transforms import flatten_entries
 from fleetlens.session import ship_with_tasks
@@ -263,9 +263,7 @@ def write_rollup(df: DataFrame, path: str, *, bucket_col: str = "bucket_start",
     segment replaces it, other segments stay.
     """
     start = bucket_start(F.col(bucket_col), segment)
-    # Wall-clock text of the segment start in UTC, whatever the session zone.
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), start.cast("timestamp_ntz"))
-    seg_text = F.date_format(utc_wall, SEGMENT_FORMAT)
+    seg_text = F.replace(utc_text(start).substr(1, 13), F.lit(" "), F.lit("T"))
     (
         df.withColumn("segment", seg_text)
         .repartition("segment")

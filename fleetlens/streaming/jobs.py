@@ -6,12 +6,9 @@ checkpoint folder and an output folder, and returns the started
 ``StreamingQuery``. Checkpoints make each job resume where it stopped: state,
 source offsets and the batch ids of ``foreachBatch`` survive a restart.
 
-Replayed topic records (same topic, partition and offset) are dropped with
-``dropDuplicatesWithinWatermark`` on the broker time: a replay repeats its
-original's broker time, so the de-duplication state for a record can expire
-once the watermark (``replay_horizon`` behind the newest broker time seen)
-has passed it, and state stays bounded by the horizon rather than growing
-with the topic.
+A record counts once, however late it arrives: replays are dropped by the record's
+id (topic, partition and offset; or the event's id), which the state keeps for as
+long as the checkpoint lives. Use the RocksDB state store for long-running jobs.
 """
 
 from __future__ import annotations
@@ -43,11 +40,11 @@ def _start(writer, checkpoint: str, name: str | None, trigger: dict | None) -> S
     return writer.start()
 
 
-def unique_messages(envelope_stream: DataFrame, replay_horizon: str = "1 hour", extra: Sequence[str] = ()) -> DataFrame:
+def unique_messages(envelope_stream: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Valid tracking messages of a topic stream, each record once."""
     decoded = decode_tracking(envelope_stream.withColumnRenamed("timestamp", "broker_time"))
     valid = decoded.filter(F.col("reason").isNull()).select(*RECORD_ID, "broker_time", *extra, *TRACKING_FIELDS)
-    return valid.withWatermark("broker_time", replay_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    return valid.dropDuplicates(RECORD_ID)
 
 
 def start_counts(
@@ -56,7 +53,6 @@ def start_counts(
     checkpoint: str,
     *,
     name: str | None = "tracking_counts",
-    replay_horizon: str = "1 hour",
     trigger: dict | None = None,
     on_update: Callable[[DataFrame, int], None] | None = None,
     publish_to: str | None = None,
@@ -72,7 +68,7 @@ def start_counts(
     ``on_update(updates, batch_id)`` sees every batch of updates as well.
     """
     spark = envelope_stream.sparkSession
-    counts = dimension_keys(unique_messages(envelope_stream, replay_horizon)).groupBy("dimension", "key").count()
+    counts = dimension_keys(unique_messages(envelope_stream)).groupBy("dimension", "key").count()
 
     versions = VersionLog()
 
@@ -109,7 +105,6 @@ def start_changelog(
     checkpoint: str,
     *,
     name: str | None = "tracking_changelog",
-    replay_horizon: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Emit one count update per valid message and dimension, in broker-time
@@ -121,7 +116,7 @@ def start_changelog(
     The batch's updates go to ``out_dir/batch=<id>``, overwritten on replay.
     """
     spark = envelope_stream.sparkSession
-    messages = unique_messages(envelope_stream, replay_horizon)
+    messages = unique_messages(envelope_stream)
 
     versions = VersionLog()
 
@@ -187,7 +182,7 @@ def start_event_rollup(
     valid = decoded.filter(F.col("reason").isNull()).select(
         *RECORD_ID, parse_event_time(F.col("timestamp")).alias("event_time"), *dims
     )
-    unique = valid.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(RECORD_ID)
+    unique = valid.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness).dropDuplicates(RECORD_ID)
     width = f"{interval_seconds(granularity)} seconds"
     rolled = (
         unique.groupBy(F.window(F.col("event_time"), width).alias("_w"), *dims)
@@ -203,13 +198,12 @@ def start_stage(
     checkpoint: str,
     *,
     name: str | None = "tracking_stage",
-    replay_horizon: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append decoded messages to a Parquet stage. The file sink commits each
     batch once through its metadata log, so a batch written again after a
     failure is not duplicated in the stage."""
-    messages = unique_messages(envelope_stream, replay_horizon).select("partition", "offset", *TRACKING_FIELDS)
+    messages = unique_messages(envelope_stream).select("partition", "offset", *TRACKING_FIELDS)
     return _start(messages.writeStream.format("parquet").option("path", stage_dir), checkpoint, name, trigger)
 
 
@@ -222,13 +216,12 @@ def start_word_counts(
     checkpoint: str,
     *,
     name: str | None = "word_counts",
-    replay_horizon: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep word counts of a text topic current (``partition, offset,
     timestamp, value`` rows; replays dropped as for tracking records)."""
     spark = text_stream.sparkSession
-    unique = text_stream.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
+    unique = text_stream.dropDuplicates(["partition", "offset"])
     counts = tokenize(unique, "value").groupBy("word").count()
 
     versions = VersionLog()
@@ -245,14 +238,13 @@ def start_login_counts(
     checkpoint: str,
     *,
     name: str | None = "login_counts",
-    replay_horizon: str = "1 hour",
     trigger: dict | None = None,
     print_updates: bool = True,
 ) -> StreamingQuery:
     """Running count of login events per actor over an audit stream; every
     update is printed as ``actor: count`` and merged into ``table_dir``."""
     spark = audit_stream.sparkSession
-    unique = audit_stream.withWatermark("received_at", replay_horizon).dropDuplicatesWithinWatermark(["event_uuid"])
+    unique = audit_stream.dropDuplicates(["event_uuid"])
     logins = unique.filter((F.col("action") == "LOGIN") & F.col("actor").isNotNull()).groupBy("actor").count()
 
     versions = VersionLog()
@@ -276,7 +268,6 @@ def start_board(
     checkpoint: str,
     *,
     name: str | None = "count_board",
-    replay_horizon: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep a dashboard board current: every board cell (dimension, key,
@@ -292,7 +283,7 @@ def start_board(
         changed = cells.join(updates, ["dimension", "key"], "inner").select("dimension", "key", "position", "count")
         upsert(spark, changed, board_dir, ["dimension", "key"], batch_id, schema, versions=versions)
 
-    counts = dimension_keys(unique_messages(envelope_stream, replay_horizon)).groupBy("dimension", "key").count()
+    counts = dimension_keys(unique_messages(envelope_stream)).groupBy("dimension", "key").count()
     updates = counts.select("dimension", "key", F.col("count").cast("bigint").alias("count"))
     return _start(updates.writeStream.outputMode("update").foreachBatch(update_board), checkpoint, name, trigger)
 
@@ -310,12 +301,11 @@ def start_ingestion_stamp(
     checkpoint: str,
     *,
     name: str | None = "ingestion_time",
-    replay_horizon: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stamp every valid message with the processing clock of its micro-batch
     (``current_timestamp()`` is fixed per batch) and append it to ``out_dir``."""
-    stamped = with_ingestion_time(unique_messages(envelope_stream, replay_horizon).select("partition", "offset", "vehicle_id", "event"))
+    stamped = with_ingestion_time(unique_messages(envelope_stream).select("partition", "offset", "vehicle_id", "event"))
     return _start(stamped.writeStream.format("parquet").option("path", out_dir), checkpoint, name, trigger)
 
 
