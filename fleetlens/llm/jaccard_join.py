@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import arrays
-from fleetlens.llm.common import map_batches, stored, with_ids
+from fleetlens.llm.common import BROADCAST_IDS, map_batches, stored, with_ids
 from fleetlens.llm.components import components
 
 #: Most shingles in the list that tasks get of the frequent ones (8 bytes each). Others count as rare, which changes
@@ -139,12 +139,14 @@ def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, per
     enough = lambda shared: 100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)
 
     def joined(pairs: DataFrame, column: str) -> DataFrame:
-        side = lambda name: whole.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"), F.size("found").alias(f"size_{name}"))
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        used = whole.join(F.broadcast(nodes) if pairs.count() <= BROADCAST_IDS else nodes, "node", "left_semi")
+        side = lambda name: used.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"), F.size("found").alias(f"size_{name}"))
         return pairs.join(side("b"), "b").join(side("a"), "a")
 
     # Sets can't share more than the lesser count in each of 256 parts; few unlike pairs get past that.
     most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    near = joined(pairs, "parts").filter(enough(most)).select("a", "b")
+    near = stored(joined(pairs, "parts").filter(enough(most)).select("a", "b"), "near-pairs")
     return joined(near, "found").filter(enough(F.size(F.array_intersect("found_a", "found_b")))).select("a", "b")
 
 
