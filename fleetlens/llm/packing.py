@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -46,19 +47,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, tokens: int = 4096, end_id:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        encode = Tokenizer.from_str(model).encode_batch
+        encode = Tokenizer.from_str(model).encode_batch_fast
         for batch in batches:
             texts = batch.column(1).cast(pa.large_string()).fill_null("")
             # The model reads capitals as small letters, except in its special tokens, and parts letters from what
             # follows them. Doing both here leaves fewer distinct words.
             texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-            texts = pc.replace_substring_regex(texts, r"(\pL)([.,]+)(\s|$)", r"\1 \2\3")
+            texts = pc.replace_substring_regex(texts, r"(\pL)([!#$%&)*+,./:;=?@^-]+)(\s|$)", r"\1 \2\3")
             words = pc.ascii_split_whitespace(texts)
             flat = words.flatten().dictionary_encode()
             # Each distinct word of the batch is tokenized once.
             known = [x.ids for x in encode(flat.dictionary.to_pylist(), add_special_tokens=False)]
             sizes = np.fromiter(map(len, known), np.int64, len(known))
-            ids = np.fromiter((i for x in known for i in x), np.uint32, int(sizes.sum()))
+            ids = np.fromiter(chain.from_iterable(known), np.uint32, int(sizes.sum()))
             begins, word = np.cumsum(sizes) - sizes, flat.indices.to_numpy()
             ends = np.concatenate([[0], np.cumsum(sizes[word])])
             offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
