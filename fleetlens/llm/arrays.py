@@ -36,6 +36,13 @@ class Chunk:
     offsets: np.ndarray
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of at most ``rows`` rows, so that what is derived from them at a time stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Cut a string array into chunks of about ``limit`` bytes; null counts as empty text."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

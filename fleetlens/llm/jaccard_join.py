@@ -50,11 +50,12 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [*shingles(batch.column(0), words), np.empty(0, np.uint64)]
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            again = counts > 1
-            values = np.append(values[again].view(np.int64), 0)
-            yield pa.record_batch({"shingle": values, "n": np.append(counts[again], 0), "once": np.append(np.zeros(again.sum(), np.int64), (~again).sum())})
+            found = np.concatenate([np.empty(0, np.uint64), *shingles(batch.column(0), words)])
+            found.sort()
+            # A shingle that n texts hold stands here n - 1 times.
+            values, counts = np.unique(found[1:][found[1:] == found[:-1]], return_counts=True)
+            once = len(found) - counts.sum() - len(values)
+            yield pa.record_batch({"shingle": np.append(values.view(np.int64), 0), "n": np.append(counts + 1, 0), "once": np.append(np.zeros(len(values), np.int64), once)})
 
     counts = map_batches(docs.select("text"), count, "shingle long, n long, once long").groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("once").alias("once"))
     counts = stored(counts, "shingle-counts")
@@ -87,7 +88,7 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray,
         return np.append(single, pairs), places
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.slices(batches):
             sizes, nodes, all_keys, all_places = [], [], [], []
             for found in shingles(batch.column(1), words):
                 sizes.append(len(found))
@@ -129,7 +130,7 @@ def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, per
     ids = signed.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.slices(batches):
             found = list(shingles(batch.column(0), words))
             parts = [np.bincount(x >> np.uint64(56), minlength=256) for x in found]
             yield pa.record_batch({"node": pa.array([node_of(x) for x in found], pa.int64()), "found": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())), "parts": pa.array(parts, pa.list_(pa.int32()))})
