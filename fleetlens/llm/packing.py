@@ -12,8 +12,7 @@ sequences stay partly empty.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -28,16 +27,34 @@ from fleetlens.session import ship_with_tasks
 
 #: Pieces that one task packs at a time.
 GROUP = 8192
+#: Words that are tokenized as one line, each with this word after it.
+LINE, BAR = 256, "|"
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _word_ids(encode: Callable[..., list], words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all ``words``, and where each word's begin among them and how many it has.
+    Lines of words cost less than single words; words that hold a bar are tokenized alone."""
+    alone = pc.match_substring(words, BAR).to_numpy(zero_copy_only=False)
+    plain = words.filter(pa.array(~alone)).to_pylist()
+    lines = [f" {BAR} ".join([*plain[i : i + LINE], ""]) for i in range(0, len(plain), LINE)]
+    bar, *found = (np.array(x.ids, np.uint32) for x in encode([BAR, *lines, *words.filter(pa.array(alone)).to_pylist()], add_special_tokens=False))
+    ids = np.concatenate([bar, *found])
+    ends = np.flatnonzero(np.concatenate([bar, *found[: len(lines)]]) == bar[0])
+    begins, sizes = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+    begins[~alone], sizes[~alone] = ends[:-1] + 1, np.diff(ends) - 1
+    sizes[alone] = [len(x) for x in found[len(lines) :]]
+    begins[alone] = len(ids) - np.cumsum(sizes[alone][::-1])[::-1]
+    return ids, begins, sizes
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, *, tokens: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """Cut each text's ids into pieces of at most ``tokens``: doc_id, piece (from 0),
     start, length, ids_crc32 (of the ids as little-endian 32-bit numbers) and, with
     ``keep_ids``, the ids.
 
     ``tokenizer`` is the path of a tokenizer file that ignores case and tokenizes runs of
-    letters and of signs apart, with white space as nothing but a border. ``end_id`` follows each text, so an empty or
+    letters and of signs apart, with white space as nothing but a border and one id for a bar. ``end_id`` follows each text, so an empty or
     null text has one id. Only texts of more than ``tokens`` ids are cut.
     """
     with open(tokenizer, encoding="utf-8") as file:
@@ -57,10 +74,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, tokens: int = 4096, end_id:
             words = pc.ascii_split_whitespace(texts)
             flat = words.flatten().dictionary_encode()
             # Each distinct word of the batch is tokenized once.
-            known = [x.ids for x in encode(flat.dictionary.to_pylist(), add_special_tokens=False)]
-            sizes = np.fromiter(map(len, known), np.int64, len(known))
-            ids = np.fromiter(chain.from_iterable(known), np.uint32, int(sizes.sum()))
-            begins, word = np.cumsum(sizes) - sizes, flat.indices.to_numpy()
+            ids, begins, sizes = _word_ids(encode, flat.dictionary)
+            word = flat.indices.to_numpy()
             ends = np.concatenate([[0], np.cumsum(sizes[word])])
             offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
             rows: list[tuple] = []
