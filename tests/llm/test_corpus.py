@@ -3,6 +3,7 @@ include nulls, empty and long texts, ties, repeated rows and clashing columns.""
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -12,6 +13,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetlens.llm import (
     decontamination,
@@ -191,6 +193,19 @@ def test_packing_meets_every_capacity(rule):
         assert sorted(offsets[bins == b]) == sorted(np.cumsum(own[np.argsort(offsets[bins == b])]) - own[np.argsort(offsets[bins == b])])
 
 
+def test_pieces_hold_the_ids_of_whole_texts(spark):
+    """Words made up for the test, among them the bar that parts words while they are tokenized."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [None, "", " ", "|", "a | b|c || d", "It's we'll DON'T end. (x) [y]!", "<|endoftext|> a<|b", "na\u00efve \u00c9t\u00e9 \u0130 12,345.67 a...b e\u0301", "word " * 700 + "x|y", "z" * 5000]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    found = packing.token_pieces(spark.createDataFrame(rows, "doc_id long, text string"), path, tokens=64, keep_ids=True).orderBy("doc_id", "piece").collect()
+    whole = Tokenizer.from_file(path)
+    for doc_id, text in rows:
+        pieces = [r for r in found if r.doc_id == doc_id]
+        assert [x for r in pieces for x in r.ids] == [*whole.encode(text or "", add_special_tokens=False).ids, 1]
+        assert all(r.start == 64 * r.piece and r.length == len(r.ids) <= 64 for r in pieces)
+
+
 def test_main_text_of_unseen_pages():
     model = html_extraction.train(html_extraction.PAGES)
     page = (
