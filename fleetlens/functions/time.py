@@ -80,20 +80,3 @@ def block_number(ts: Column, granularity: str | int) -> Column:
     """Index of the UTC bucket holding ``ts``, as a long."""
     width = interval_seconds(granularity) * 1_000_000
     return F.floor(F.unix_micros(ts) / F.lit(width)).cast("bigint")
-
-
-def block_for(df, ts_col: str, *, rows_per_block: int = 1_000_000, share: float = 1.0) -> int:
-    """A block width in seconds such that a group holding ``share`` of the rows
-    of ``df`` gets about ``rows_per_block`` rows per block of ``ts_col``,
-    assuming rows spread evenly over time; clamped to one second .. one day.
-
-    It runs one small aggregate (row count and time span), so call it on a
-    stored or cheap input.
-    """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(ts_col)).alias("lo"), F.max(F.unix_micros(ts_col)).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or lo is None:
-        return 86400
-    span_seconds = max((hi - lo) / 1_000_000, 1.0)
-    width = span_seconds * rows_per_block / max(n * share, 1.0)
-    return int(min(max(width, 1), 86400))

@@ -22,10 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.time import block_for, block_number
-
-# Share of all rows one key may hold; block widths are sized for such a key.
-HOT_KEY_SHARE = 1 / 3
+from fleetlens.functions.time import block_number
 
 
 def running_count(
@@ -33,22 +30,18 @@ def running_count(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    block: str | int = "auto",
+    block: str | int = "1 minute",
     count_name: str = "count",
 ) -> DataFrame:
     """Add ``count``: how many rows of the same ``keys`` come up to and including
     this one in ``order``.
 
     ``order[0]`` must be a timestamp; rows are cut into time blocks of width
-    ``block`` on it. The remaining ``order`` columns break ties. With
-    ``block="auto"`` the width is chosen from the input's row count and time
-    span so that a key holding a third of all rows gets about a million rows
-    per block (one small aggregate over the input; pass a stored input).
+    ``block`` on it. The remaining ``order`` columns break ties. One task sorts
+    a key's rows of one block, so choose a width that keeps these few.
     """
     keys = list(keys)
     order = list(order)
-    if block == "auto":
-        block = block_for(df, order[0], share=HOT_KEY_SHARE)
     blocked = df.withColumn("_block", block_number(F.col(order[0]), block))
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     ranked = blocked.withColumn("_rank", F.row_number().over(within))
@@ -68,7 +61,7 @@ def count_changelog(
     key: str,
     order: Sequence[str],
     *,
-    block: str | int = "auto",
+    block: str | int = "1 minute",
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One update per record with a non-null ``key``: ``(key, *keep, count)``

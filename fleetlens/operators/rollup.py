@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json import json_scalar
-from fleetlens.functions.time import block_for, block_number, bucket_end, bucket_start, interval_seconds, parse_event_time
+from fleetlens.functions.time import block_number, bucket_end, bucket_start, interval_seconds, parse_event_time
 
 
 def time_rollup(
@@ -83,7 +83,8 @@ def drop_late_in_order(
     *,
     lateness: str = "10 minutes",
     granularity: str = "minute",
-    block: str | int = "auto",
+    block: str | int = "1 minute",
+    newest: int | None = None,
 ) -> DataFrame:
     """Keep the rows a stream read in ``order`` would keep under an event-time
     watermark of ``lateness``, judged one record at a time.
@@ -93,12 +94,10 @@ def drop_late_in_order(
     dropped when its bucket ends at or before that watermark. The running
     maximum is computed in two levels (per arrival-time block, then across
     blocks) so no window spans the whole table. A block holds every row that
-    arrives within ``block``; ``"auto"`` sizes it from the input's row count
-    and time span to about a million rows (pass a stored input).
+    arrives within ``block``. ``newest`` is the largest ``ts`` of rows that came
+    before all of ``df``, in microseconds since 1970.
     """
     order = list(order)
-    if block == "auto":
-        block = block_for(df.filter(F.col(ts).isNotNull()), order[0])
     rows = df.filter(F.col(ts).isNotNull()).withColumn("_block", block_number(F.col(order[0]), block))
     inside = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_max_in_block", F.max(F.col(ts)).over(inside))
@@ -109,7 +108,7 @@ def drop_late_in_order(
     prior = block_max.select("_block", F.max("_block_max").over(earlier).alias("_max_before_block"))
 
     joined = rows.join(prior, "_block", "left")
-    seen = F.greatest(F.col("_max_in_block"), F.col("_max_before_block"))
+    seen = F.greatest(F.col("_max_in_block"), F.col("_max_before_block"), F.timestamp_micros(F.lit(newest).cast("bigint")))
     watermark = F.timestamp_micros(F.unix_micros(seen) - F.lit(interval_seconds(lateness) * 1_000_000))
     keep = watermark.isNull() | (bucket_end(F.col(ts), granularity) > watermark)
     return joined.filter(keep).drop("_block", "_max_in_block", "_max_before_block")

@@ -1,11 +1,13 @@
 """Jobs over audit events (nested records written by an event simulator's sinks).
 
-Repeated deliveries of an event are identical rows, so ``distinct()`` gives
-one row per event; it groups by every column, including the nested ones.
+Repeated deliveries of an event are identical rows, so ``distinct()`` on its id
+and the columns a job needs gives one row per event.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +38,15 @@ AUDIT_SCHEMA = (
 )
 
 
-def audit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit events, one row per distinct event."""
-    return read_table(spark, tables_dir, AUDIT_TABLE).select(*AUDIT_COLUMNS).distinct()
+def audit_events(spark: SparkSession, tables_dir: str, columns: Sequence[str] = AUDIT_COLUMNS[1:]) -> DataFrame:
+    """Audit events, one row per distinct event, with their id and ``columns``. Copies are removed
+    after other columns are, so name the few that a job needs."""
+    return read_table(spark, tables_dir, AUDIT_TABLE).select("event_uuid", *columns).distinct()
 
 
 def login_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Login events per exact actor text."""
-    events = audit_events(spark, tables_dir)
+    events = audit_events(spark, tables_dir, ["actor", "action"])
     return count_by(events, "actor", where=F.col("action") == "LOGIN", key_name="actor", count_name="logins")
 
 
@@ -53,7 +56,7 @@ def _timed(events: DataFrame) -> DataFrame:
 
 def late_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event flagged late when its send time is more than ten minutes from arrival."""
-    flagged = with_late_flag(_timed(audit_events(spark, tables_dir)), "event_time", "received_at", "10 minutes")
+    flagged = with_late_flag(_timed(audit_events(spark, tables_dir, ["timestamp", "received_at"])), "event_time", "received_at", "10 minutes")
     return flagged.select("event_uuid", "is_late")
 
 
@@ -69,7 +72,7 @@ def late_split_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per one-minute bucket of send time, system and action."""
-    return time_rollup(_timed(audit_events(spark, tables_dir)), "event_time", ["system", "action"])
+    return time_rollup(_timed(audit_events(spark, tables_dir, ["timestamp", "system", "action"])), "event_time", ["system", "action"])
 
 
 def rollup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,7 +86,7 @@ def rollup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def watermarked_rollup(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """The minute rollup a stream read in arrival order keeps under a
     ten-minute watermark: events for closed buckets are dropped."""
-    timed = _timed(audit_events(spark, tables_dir)).select("received_at", "event_uuid", "event_time", "system", "action")
+    timed = _timed(audit_events(spark, tables_dir, ["timestamp", "received_at", "system", "action"])).select("received_at", "event_uuid", "event_time", "system", "action")
     kept = drop_late_in_order(stage(timed, "timed-audit"), "event_time", ["received_at", "event_uuid"], lateness=lateness)
     return time_rollup(kept, "event_time", ["system", "action"])
 

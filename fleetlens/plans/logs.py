@@ -22,17 +22,19 @@ def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_lines(lines).select("file_name", "line_no", "parsed", *TRACKING_FIELDS)
 
 
-def log_ingest_job(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
-    """Parse log lines, writing the lines that do not parse to a reject folder.
+def log_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse log lines once and store them, with the lines that do not parse set apart.
 
-    Returns every line with its parse result; the rejects (file, line number
-    and raw text) are written as Parquet to ``rejects_path`` (a fresh folder
-    under the shared folder by default).
+    Returns every line with its parse result from ``out_dir/lines`` (a fresh folder under the
+    shared folder by default); the rejects (file, line number and raw text) are in ``out_dir/rejects``.
     """
-    target = rejects_path or new_work_dir(spark, "log-rejects")
-    lines = read_table(spark, tables_dir, LINES_TABLE)
-    ingest_lines(lines).filter(~F.col("parsed")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(target)
-    return parsed_lines(spark, tables_dir)
+    root = out_dir or new_work_dir(spark, "log-ingest")
+    lines = ingest_lines(read_table(spark, tables_dir, LINES_TABLE))
+    raw = F.when(~F.col("parsed"), F.col("line")).alias("line")
+    lines.select("file_name", "line_no", "parsed", *TRACKING_FIELDS, raw).write.mode("overwrite").parquet(f"{root}/lines")
+    stored = spark.read.parquet(f"{root}/lines")
+    stored.filter(~F.col("parsed")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(f"{root}/rejects")
+    return stored.drop("line")
 
 
 def log_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -343,8 +343,8 @@ def feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
 
 
 def console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print the per-group count lines to the console and return them."""
-    lines = group_count_lines(spark, tables_dir)
+    """Store the per-group count lines, print them to the console and return them."""
+    lines = stage(group_count_lines(spark, tables_dir), "group-count-lines")
     print_lines(lines)
     return lines
 

@@ -34,28 +34,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df):
-    """Give a scanned table at least as many partitions as the cluster has cores.
-
-    A scan yields one partition per file split, and a small file with one row
-    group is a single split, so CPU-heavy per-row work (JSON parsing, regular
-    expressions, flattening) would run in one task. Such a scan is
-    redistributed round-robin; a large input already has more splits than
-    cores and is left as it is, with no shuffle.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str, *, partitions: int | None = None):
+    """Read table ``name`` from a folder holding one Parquet file per table.
 
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread_rows: bool = True):
-    """Read table ``name`` from a folder holding one Parquet file per table,
-    spread over the cluster's cores (see :func:`spread`). Small configuration
-    tables read with ``spread_rows=False`` skip that step."""
+    A file with one row group is read by one task. For costly work on few such
+    files, ``partitions`` deals the rows out to that many tasks, at the price of a shuffle.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_rows else df
+    return df.repartition(partitions) if partitions else df
 
 
 def ship_with_tasks() -> None:

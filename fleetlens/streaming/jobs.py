@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.operators.changelog import running_count
 from fleetlens.operators.counts import DIMENSIONS, dimension_keys
 from fleetlens.operators.ingest import TRACKING_FIELDS, decode_tracking, with_ingestion_time
-from fleetlens.functions.time import interval_seconds
 from fleetlens.operators.rollup import stream_time_rollup
 from fleetlens.operators.transforms import tokenize
 from fleetlens.sinks.delivery import print_lines, write_counts
@@ -158,40 +157,6 @@ def start_rollup(
     return _start(rolled.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, name, trigger)
 
 
-def start_event_rollup(
-    envelope_stream: DataFrame,
-    dims: Sequence[str],
-    out_dir: str,
-    checkpoint: str,
-    *,
-    lateness: str = "10 minutes",
-    granularity: str = "minute",
-    name: str | None = "event_rollup",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Per-minute counts of valid tracking messages by their own time and
-    ``dims``, closing buckets ``lateness`` after the newest event time.
-
-    A query may hold only one watermark, so replays are dropped under the
-    event-time watermark too: a replay repeats its event time, and records
-    older than the watermark are late for the rollup anyway.
-    """
-    from fleetlens.functions.time import parse_event_time
-
-    decoded = decode_tracking(envelope_stream)
-    valid = decoded.filter(F.col("reason").isNull()).select(
-        *RECORD_ID, parse_event_time(F.col("timestamp")).alias("event_time"), *dims
-    )
-    unique = valid.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness).dropDuplicates(RECORD_ID)
-    width = f"{interval_seconds(granularity)} seconds"
-    rolled = (
-        unique.groupBy(F.window(F.col("event_time"), width).alias("_w"), *dims)
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("_w.start").alias("bucket_start"), *dims, "events")
-    )
-    return _start(rolled.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, name, trigger)
-
-
 def start_stage(
     envelope_stream: DataFrame,
     stage_dir: str,

@@ -21,9 +21,9 @@ def test_counts_job_sets_rejects_apart(spark, odd_tables, workdir):
 
 
 def test_log_ingest_writes_unparsed_lines(spark, tables, workdir):
-    parsed = logs.log_ingest_job(spark, tables, rejects_path=workdir)
+    parsed = logs.log_ingest_job(spark, tables, out_dir=workdir)
     unparsed = {(r["file_name"], r["line_no"]) for r in parsed.filter("not parsed").collect()}
-    written = {(r["file_name"], r["line_no"]) for r in spark.read.parquet(workdir).collect()}
+    written = {(r["file_name"], r["line_no"]) for r in spark.read.parquet(f"{workdir}/rejects").collect()}
     assert written == unparsed and unparsed
 
 

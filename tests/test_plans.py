@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from fleetlens.plans import audit, text, tracking
+from fleetlens.session import read_table
 
 
 def plan_of(df) -> str:
@@ -55,14 +56,11 @@ def test_changelog_windows_are_partitioned_by_key_and_block(spark, tables):
     assert windows and all("_block" in line for line in windows)
 
 
-def test_spread_only_redistributes_small_scans(spark, workdir):
-    from fleetlens.session import spread
+def test_tables_are_dealt_out_only_on_request(spark, tables):
+    assert "Exchange" not in tree(plan_of(read_table(spark, tables, "tracking_topic")))
+    assert read_table(spark, tables, "tracking_topic", partitions=3).rdd.getNumPartitions() == 3
 
-    target = spark.sparkContext.defaultParallelism
-    spark.range(0, 1000, 1, target * 3).write.parquet(f"{workdir}/many")
-    spark.range(0, 1000, 1, 1).write.parquet(f"{workdir}/one")
-    many = spark.read.parquet(f"{workdir}/many")
-    assert "Exchange" not in tree(plan_of(spread(many)))
-    one = spark.read.parquet(f"{workdir}/one")
-    assert "RoundRobinPartitioning" in plan_of(spread(one))
-    assert spread(one).rdd.getNumPartitions() == target
+
+def test_copies_of_events_are_removed_on_narrow_rows(spark, tables):
+    plan = plan_of(audit.minute_rollup(spark, tables))
+    assert "message" not in plan and "objects" not in plan

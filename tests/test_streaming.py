@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import audit, text, tracking
 from fleetlens.streaming import jobs
+from fleetlens.streaming.ordered_rollup import close_buckets, start_ordered_rollup, timed_messages
 from fleetlens.streaming.state import read_current
 from tests.conftest import rows_of
 
@@ -74,15 +78,31 @@ def test_ingestion_time_per_batch(spark, tables, workdir):
     assert out.select("ingested_at").distinct().count() <= 3
 
 
-def test_event_rollup_emits_each_bucket_once(spark, tables, workdir):
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_rollup_is_the_same_however_the_stream_is_cut(spark, tables, workdir, chunks):
     topic = spark.read.parquet(f"{tables}/tracking_topic.parquet")
+    out, state = f"{workdir}/out", f"{workdir}/state"
     feed(spark, topic, "timestamp", f"{workdir}/src",
-         lambda s: jobs.start_event_rollup(s, ["event"], f"{workdir}/out", f"{workdir}/ckpt"), replay_last=True)
-    got = spark.read.schema("bucket_start timestamp, event string, events bigint").parquet(f"{workdir}/out").collect()
-    keys = [(r["bucket_start"], r["event"]) for r in got]
-    assert keys and len(keys) == len(set(keys))
-    batch = {(r["bucket_start"], r["event"]): r["events"] for r in tracking.event_minute_rollup(spark, tables).collect()}
-    assert all(r["events"] <= batch[(r["bucket_start"], r["event"])] for r in got)
+         lambda s: start_ordered_rollup(timed_messages(s), "event_time", ["event"], tracking.TOPIC_ORDER, out, state, f"{workdir}/ckpt"),
+         chunks=chunks, replay_last=True)
+    schema = "bucket_start timestamp, event string, events bigint"
+    want = rows_of(tracking.watermarked_rollup(spark, tables))
+    early = rows_of(spark.read.schema(schema).parquet(out).drop("batch"))
+    assert early and early < want
+    assert rows_of(close_buckets(spark, out, state, schema)) == want
+    assert rows_of(close_buckets(spark, out, state, schema)) == want
+
+
+def test_late_records_meet_the_watermark_of_earlier_batches(spark, workdir):
+    """Event minutes 0, 30, then 0 again and 25: the bucket of minute 0 is closed by then, that of 25 is open."""
+    schema = "arrival timestamp, ts timestamp, k string"
+    at = lambda minute: datetime(2026, 3, 1, 10, minute)
+    rows = [(at(1), at(0), "a"), (at(31), at(30), "a"), (at(32), at(0), "late"), (at(33), at(25), None)]
+    out, state, buckets = f"{workdir}/out", f"{workdir}/state", "bucket_start timestamp, k string, events bigint"
+    feed(spark, spark.createDataFrame(rows, schema), "arrival", f"{workdir}/src",
+         lambda s: start_ordered_rollup(s, "ts", ["k"], ["arrival"], out, state, f"{workdir}/ckpt"), chunks=16)
+    got = [(r.bucket_start.minute, r.k, r.events) for r in close_buckets(spark, out, state, buckets).collect()]
+    assert sorted(got, key=str) == [(0, "a", 1), (25, None, 1), (30, "a", 1)]
 
 
 def test_live_counts_publish_absolute_updates(spark, tables, workdir):
