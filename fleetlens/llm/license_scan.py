@@ -7,27 +7,38 @@ of those over the same words, the rule that stands first stays.
 
 from __future__ import annotations
 
+import json
+import re
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import SYMBOL_GAP, let
-from fleetlens.llm.license_rules import FORMS, GATE, GATE_PAIRS, NAMES, PHRASES
+from fleetlens.llm.license_rules import ALIASES, FORMS, GATE, GATE_PAIRS, ID_FORMS, IDS, NAMES, PHRASES, TEXTS
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DETECTION = "array<struct<start:int,length:int,rule:int,label:string,weight:double>>"
 
 
+def rules() -> list[tuple[float, str, str, str]]:
+    """Weight, label, keyword and pattern of every rule, in order of priority."""
+    word_form = lambda name: re.sub(r"[^a-z0-9]+", " ", name.lower())
+    ids = [(name.lower(), word_form(name), word_form(name)) for name in IDS]
+    short = [(label, f" {key}", name) for label, key, name in (*ids, *ALIASES)]
+    named = [(weight, label, key, form.format(name=name)) for weight, form in FORMS for label, key, name in NAMES]
+    granted = [(weight, label, key, form.format(name=name)) for weight, form in ID_FORMS for label, key, name in short]
+    return [*TEXTS, *named, *granted]
+
+
 def _rules() -> Column:
-    """All rules as one constant array, in order of priority."""
-    named = [(label, key, form.format(name=name), weight) for weight, form in FORMS for label, key, name in NAMES]
-    return F.array(
-        *(
-            F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.lit(key).alias("key"), F.lit(f" {pattern}(?= )").alias("pattern"), F.lit(weight).alias("weight"))
-            for i, (label, key, pattern, weight) in enumerate(named)
-        )
-    )
+    """All rules by keyword as one constant array."""
+    by_key = defaultdict(list)
+    for i, (weight, label, key, pattern) in enumerate(rules()):
+        by_key[key].append({"rule": i, "label": label, "pattern": f" {pattern}(?= )", "weight": weight})
+    given = json.dumps([{"key": key, "rules": found} for key, found in by_key.items()])
+    return F.from_json(F.lit(given), "array<struct<key:string,rules:array<struct<rule:int,label:string,pattern:string,weight:double>>>>")
 
 
 def _may_match(lower: Column) -> Column:
@@ -77,7 +88,7 @@ def detect(text: Column) -> Column:
         return F.concat(*(places(phrase, label) for phrase, label in PHRASES))
 
     def licenses(t: Column) -> Column:
-        asked = F.filter(_rules(), lambda r: F.contains(t, r["key"]))
+        asked = F.flatten(F.transform(F.filter(_rules(), lambda r: F.contains(t, r["key"])), lambda r: r["rules"]))
         found = F.transform(
             asked,
             lambda r: F.transform(

@@ -146,6 +146,60 @@ def test_license_rules_resolve_overlaps(spark):
     assert found[5].labels == "cc-by,cc-by-nc,gpl"
 
 
+def test_license_rules_know_short_names_texts_and_notices(spark):
+    # Licence notices made up for the test, but for the quoted standard texts.
+    expected = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "SPDX-License-Identifier: EPL-2.0 OR MIT": "epl-2.0,mit",
+        "This tool is licensed under MIT.": "mit",
+        "Released under\nthe ISC": "isc",
+        "license: MIT": "mit",
+        "Licensed under the Apache License": "apache",
+        "CC BY 3.0": "cc-by,cc-by-3.0",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3-clause",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl-2.1",
+        "see http://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "All rights reserved.": "all-rights-reserved",
+        "Tous droits réservés": "all-rights-reserved",
+        "Die Public License mit Anhang, a permit and a committee": "",
+    }
+    rows = list(enumerate(expected))
+    found = by_id(license_scan.license_verdicts(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {text: found[i].labels for i, text in rows} == expected
+    assert all((found[i].score > 0) == (expected[text] != "") for i, text in rows)
+
+
+def shortest(pattern) -> str:
+    """A short text that a parsed regular expression matches."""
+    out = ""
+    for kind, value in pattern:
+        kind = str(kind)
+        if kind == "LITERAL":
+            out += chr(value)
+        elif kind == "IN":
+            out += "x" if str(value[0][0]) == "NEGATE" else chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])
+        elif kind == "NOT_LITERAL":
+            out += "x"
+        elif kind == "BRANCH":
+            out += shortest(value[1][0])
+        elif kind == "SUBPATTERN":
+            out += shortest(value[3])
+        elif kind == "MAX_REPEAT":
+            out += shortest(value[2]) * value[0]
+    return out
+
+
+def test_every_license_rule_passes_its_gates(spark):
+    # A lookbehind that asks for words before the match can't be met by the match alone.
+    rules = [r for r in license_scan.rules() if "(?<=" not in r[3]]
+    rows = [(i, shortest(re._parser.parse(re.sub(r"\(\?<!.*?\) \)", "", pattern)))) for i, (_, _, _, pattern) in enumerate(rules)]
+    found = by_id(license_scan.license_verdicts(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)))
+    assert [text for i, text in rows if not found[i].score] == []
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = random.Random(2)
     write = lambda i: " ".join(("".join(rng.choices("etaoin", k=5)) + ("!!" if i % 4 == 0 else "")) for _ in range(rng.randint(5, 60)))
