@@ -32,9 +32,13 @@ def leaf_rollup(spark: SparkSession, tables_dir: str, time_path: str = "timestam
     milliseconds); a document without one is stamped with the job's
     processing time. Every other leaf is a dimension: the dimensions of a
     document are its sorted ``(path, value)`` pairs, and documents with the
-    same pairs in the same minute count together.
+    same pairs in the same minute count together. A document without leaves
+    counts with empty dimensions.
     """
-    flat = leaves(spark, tables_dir)
+    # One row without a path per valid document keeps those that have no leaf.
+    valid = documents(spark, tables_dir).filter(F.col("doc").isNotNull())
+    none = F.lit(None).cast("string")
+    flat = leaves(spark, tables_dir).unionByName(valid.select("doc_id", none.alias("path"), none.alias("value")))
     time_text = F.when(F.col("path") == time_path, F.trim(F.col("value"), F.lit('"')))
     per_doc = flat.groupBy("doc_id").agg(
         F.max(time_text).alias("time_text"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from fleetlens.plans import logs, tracking, tracking_sql
+from collections import Counter
+
+from fleetlens.plans import documents, logs, tracking, tracking_sql
 from tests.conftest import duck, rows_of, sql_rows
 
 
@@ -34,3 +36,13 @@ def test_rekey_refuses_its_own_topic(spark, tables):
         tracking.rekey_republish(spark, tables, target=f"{tables}/tracking_topic.parquet")
     with pytest.raises(ValueError):
         tracking.rekey_job(spark, tables, target=f"{tables}/tracking_topic.parquet/")
+
+
+def test_leaf_rollup_counts_documents_without_leaves(spark, workdir):
+    bodies = ['{"a": 1}', "{}", "[]", '{"b": [{}, []]}', '{"a": 1}', "null", "{broken", None]
+    spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string").write.parquet(f"{workdir}/json_documents.parquet")
+    found = documents.leaf_rollup(spark, workdir).collect()
+    events = Counter()
+    for row in found:
+        events[tuple((d.path, d.value) for d in row.dimensions)] += row.events
+    assert events == {(("a", "1"),): 2, (): 3, (("", "null"),): 1}
