@@ -232,13 +232,14 @@ def watermarked_rollup(spark: SparkSession, tables_dir: str, lateness: str = "10
 
 
 def group_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count valid messages per group, store the counts, print every count as
-    ``group: count`` from the stored copy and return it."""
+    """Count valid messages per group: print every update of a count as
+    ``group: count``, one line per message, store the final counts and return them."""
     root = out_dir or new_work_dir(spark, "group-counts")
-    count_by_group(spark, tables_dir).withColumnRenamed("key", "group_id").write.mode("overwrite").parquet(root)
-    counts = spark.read.parquet(root)
-    print_lines(counts.select(F.concat(F.col("group_id"), F.lit(": "), F.col("count").cast("string")).alias("line")))
-    return counts
+    valid = stage(ordered_messages(spark, tables_dir, ("group_id",)), "group-messages")
+    count_by(valid, "group_id").withColumnRenamed("key", "group_id").write.mode("overwrite").parquet(root)
+    updates = count_changelog(valid, "group_id", TOPIC_ORDER).sortWithinPartitions("key", "count")
+    print_lines(updates.select(F.concat(F.col("key"), F.lit(": "), F.col("count").cast("string")).alias("line")))
+    return spark.read.parquet(root)
 
 
 def counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -46,3 +46,11 @@ def test_leaf_rollup_counts_documents_without_leaves(spark, workdir):
     for row in found:
         events[tuple((d.path, d.value) for d in row.dimensions)] += row.events
     assert events == {(("a", "1"),): 2, (): 3, (("", "null"),): 1}
+
+
+def test_group_count_job_prints_every_update(spark, tables, monkeypatch):
+    printed = []
+    monkeypatch.setattr(tracking, "print_lines", lambda lines: printed.extend(row.line for row in lines.collect()))
+    counts = {row.group_id: row["count"] for row in tracking.group_count_job(spark, tables).collect()}
+    assert Counter(printed) == Counter(f"{group}: {i}" for group, n in counts.items() for i in range(1, n + 1))
+    assert len(printed) > len(counts)
