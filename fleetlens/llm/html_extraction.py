@@ -28,6 +28,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text a reader never sees as text.
 HIDDEN = frozenset("button canvas head iframe math noscript object option script select style svg template textarea title".split())
+#: Elements that can stand in a head. Any other, or text, ends a head without an end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An end tag that may be missing: what begins closes these open elements, up to the nearest of the second group.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -72,7 +74,15 @@ class Page(HTMLParser):
             if tag not in INLINE:
                 self._border()
 
+    def _end_head(self, tag: str) -> None:
+        """Close an open head if ``tag``, or text for an empty one, can't stand in it."""
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._leave(len(self.open) - 1)
+        elif tag == "body" and "head" in (names := [name for name, _ in self.open]):
+            self._leave(names.index("head"))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_head(tag)
         if tag in VOID:
             if tag in ("br", "hr"):
                 self._border()
@@ -109,6 +119,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head("")
         if self.hidden:
             return
         node = self.open[-1][1]

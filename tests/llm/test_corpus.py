@@ -172,6 +172,20 @@ def test_license_rules_know_short_names_texts_and_notices(spark):
     assert all((found[i].score > 0) == (expected[text] != "") for i, text in rows)
 
 
+def test_page_without_head_end_tag_keeps_its_text():
+    # Pages made up for the test.
+    model = html_extraction.train(html_extraction.PAGES)
+    body = "<article><p>" + "The harbour was rebuilt after the storm, and ships came back in spring. " * 5 + "</p></article>"
+    head = "<html><head><meta charset=utf-8><title>Harbour</title><script>var a = 1</script>"
+    whole = html_extraction.main_text(f"{head}</head><body>{body}</body></html>", model)
+    assert whole.startswith("The harbour")
+    assert html_extraction.main_text(f"{head}<body>{body}</body></html>", model) == whole
+    assert html_extraction.main_text(f"{head}<noscript><body>{body}</body></html>", model) == whole
+    assert html_extraction.main_text(f"{head}{body}", model) == html_extraction.main_text(f"{head}</head>{body}", model)
+    texts = lambda html: "".join(text for _, text in html_extraction.Page(html).pieces)
+    assert texts(f"{head}Plain text") == "Plain text"
+
+
 def shortest(pattern) -> str:
     """A short text that a parsed regular expression matches."""
     out = ""
