@@ -8,7 +8,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, html_extraction, jaccard_join, license_scan, packing, passage_dedup, quality_classifier, quality_rules, sharding
+from fleetlens.llm import (
+    decontamination,
+    filter_audit,
+    html_extraction,
+    jaccard_join,
+    license_scan,
+    packing,
+    passage_dedup,
+    phrase_mining,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+)
 from fleetlens.llm.common import read
 
 
@@ -59,3 +72,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the strings of 100 bytes that start earlier, too."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return passage_dedup.without_repeats(docs).select("doc_id", "dedup.n_bytes", "dedup.n_removed", "dedup.n_spans", "dedup.kept_sha256")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return phrase_mining.collocations(read(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes in every order, by language, with the labelled documents it costs."""
+    return filter_audit.interactions(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and all spans as ``kind:start:end``."""
+    found = secret_scan.find_secrets(read(spark, tables_dir, "documents"))
+    base = F.filter("findings", lambda f: f["kind"] != "learned")
+    listed = lambda findings: F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
