@@ -3,6 +3,7 @@ each shows one common layout. ``data-main`` marks an element and what lies in it
 main text (1) or not (0), until an inner element says otherwise."""
 
 LONG = "The council met on Tuesday to discuss the new bridge, and several members asked for more time to read the report before any vote. "
+LINE = "The new bridge will cost more than the town had planned for it."
 MENU = "".join(f'<li><a href="/{x}">{x}</a></li>' for x in ("Home", "News", "Sport", "Contact"))
 HEAD = "<head><title>Bridge vote delayed</title><script>var a=1;</script></head>"
 
@@ -36,11 +37,21 @@ PAGES = (
     <p>{LONG}</p></div><footer data-main="0"><p>Written by the city desk.</p></footer><form class="contact" data-main="0"><p>Write to us.</p></form></main></body></html>""",
     *(
         f"""<html>{HEAD}<body><nav><ul>{MENU}</ul></nav><div class="ad">{advert}</div><article data-main="1"><h1>{title}</h1>{text}</article>
-        <footer>&copy; Example. {advert}</footer></body></html>"""
+        <footer><p>&copy; Example. {advert}</p></footer></body></html>"""
         for advert, title, text in (
             ("Cheap flights.", "Closed today", "<p>Closed today.</p>"),
             ("New shoes, now at half their price in every shop of the town.", "Rain", "<p>Rain.</p><p>More rain.</p><p>Sun.</p>"),
             ("Win.", "Short notes on a long day", "<p>Tea at four.</p><ul><li>Milk</li><li>Sugar</li></ul>"),
+            ("Save now.", "One line", f"<p>{LINE}</p>"),
+            ("Save now.", "Some lines", f"<p>{LINE}</p><p>{LINE}</p><p>{LINE} It opens soon.</p>"),
+            ("Try it.", "More on this", f'<p>{LONG}</p><p><a href="/r">{LINE}</a></p><p>Also: <a href="/q">{LINE}</a></p>'),
+            ("Try it.", "A link", f'<p>{LINE}</p><p>See <a href="/r">the whole report of the council on the bridge</a>.</p><p>{LINE}</p>'),
         )
     ),
+    *(
+        f"""<html>{HEAD}<body><article class="{kind}" data-main="1"><h1>Bridge vote delayed</h1><p>{LINE}</p><p>Soon.</p>
+        <div class="comments" data-main="0"><p>{remark}</p><div class="comment"><p>{remark} {LINE}</p><p>{remark}</p></div></div></article></body></html>"""
+        for kind, remark in (("post", "What a good idea."), ("story", "I like it, but who pays?"), ("entry", "First!"))
+    ),
+    *(f'<html>{HEAD}<body data-main="1"><nav data-main="0"><ul>{MENU}</ul></nav><h1>Bridge vote delayed</h1>{text}<footer data-main="0"><p>Made by Example.</p><p>Terms, privacy and contact.</p><p>Our shops</p></footer></body></html>' for text in (f"<p>{LINE}</p>" * 4, f"<p>{LONG}</p><p>{LINE}</p>")),
 )

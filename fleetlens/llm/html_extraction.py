@@ -1,8 +1,8 @@
 """Main text of web pages by a tree-structured graphical model.
 
 Every block element of a page is a node that holds main text or doesn't. A node's
-own evidence is its tag, the words of its class, id and role, the length of its text
-and the share of links; a potential on each parent-child pair says how rarely the
+own evidence is its tag, the words of its class, id and role, those of its parent, the
+length of its text and the share of links; a potential on each parent-child pair says how rarely the
 answer changes on the way down. Sum-product messages, once up and once down the
 tree, give each node's exact marginal. All potentials are counts from labelled pages.
 """
@@ -27,7 +27,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text a reader never sees as text.
-HIDDEN = frozenset("button canvas head iframe math noscript object option script select style svg template textarea title".split())
+HIDDEN = frozenset("button canvas head iframe noscript object option script select style svg template textarea title".split())
 #: Elements that can stand in a head. Any other, or text, ends a head without an end tag.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An end tag that may be missing: what begins closes these open elements, up to the nearest of the second group.
@@ -63,6 +63,10 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """What begins with ``<![`` is a comment up to the next ``>``, as browsers read it, whatever follows."""
+        return self.parse_bogus_comment(i)
+
     def _border(self) -> None:
         self.pieces.append((self.open[-1][1], ""))
 
@@ -137,7 +141,8 @@ def _evidence(nodes: list[Node]) -> list[list[str]]:
         text[nodes[i].parent] += text[i]
         linked[nodes[i].parent] += linked[i]
     size = lambda n: "none" if not n else "short" if n < 40 else "line" if n < 120 else "long"
-    return [[f"tag {n.tag}", f"text {size(t)}", f"links {round(2 * k / t) if t else 0}", *(f"name {x}" for x in n.names)] for n, t, k in zip(nodes, text, linked)]
+    around = lambda n: [nodes[n.parent].tag, *nodes[n.parent].names] if n.parent >= 0 else []
+    return [[f"tag {n.tag}", f"text {size(t)}", f"links {round(2 * k / t) if t else 0} {size(t)}", *(f"name {x}" for x in n.names), *(f"in {x}" for x in around(n))] for n, t, k in zip(nodes, text, linked)]
 
 
 @dataclass

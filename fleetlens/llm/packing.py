@@ -68,9 +68,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, tokens: int = 4096, end_id:
         for batch in batches:
             texts = batch.column(1).cast(pa.large_string()).fill_null("")
             # The model reads capitals as small letters, except in its special tokens, and parts letters from what
-            # follows them. Doing both here leaves fewer distinct words.
+            # follows them. Doing both here leaves fewer distinct words. İ becomes i with a dot above, which goes with what follows.
             texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-            texts = pc.replace_substring_regex(texts, r"(\pL)([!#$%&)*+,./:;=?@^-]+)(\s|$)", r"\1 \2\3")
+            texts = pc.replace_substring_regex(texts, r"([^\PLİ])([!#$%&)*+,./:;=?@^-]+)(\s|$)", r"\1 \2\3")
             words = pc.ascii_split_whitespace(texts)
             flat = words.flatten().dictionary_encode()
             # Each distinct word of the batch is tokenized once.
@@ -120,13 +120,16 @@ def pack(
     tokens: int = 4096,
     documents: int | None = None,
     attention: float | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0),
     rule: str = "norm",
 ) -> DataFrame:
     """Add sequence_id and offset to ``pieces`` (doc_id, piece, length, and any others).
 
-    By default only ``tokens`` binds, since that many tokens can't exceed the other two
-    capacities; set ``documents`` or ``attention`` (squared tokens) to limit these as well.
+    A piece goes where the least is left of the tokens, documents and attention cost (squared
+    tokens) together, each as a share of its capacity and by its weight. By default only ``tokens``
+    binds, since that many tokens can't exceed the other two capacities; set ``documents`` or
+    ``attention`` to limit these as well. Pieces of one length go by doc_id, then piece; a null
+    doc_id and repeated rows are placed like others, and no pieces give no rows.
     """
     ship_with_tasks()
     capacity = np.array([tokens, documents or tokens, attention or float(tokens) ** 2], float)

@@ -3,7 +3,8 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts earlier. Equal
 strings share their anchor, the least hash of the short strings inside them, so texts
 are cut into runs of windows with one anchor, and runs meet by anchor. Equal runs
-settle at once: all but the first go. Runs that share an anchor but differ are
+settle at once: all but the first go. Where very many different runs share an anchor, they
+are cut anew by anchors of longer strings, which fewer of them share. The others are
 compared window by window: their suffixes are sorted into a Burrows-Wheeler
 transform, and breadth-first backward extension of its intervals derives the common
 prefixes of neighbours by increasing value. It stops at ``length``; neighbours without
@@ -13,6 +14,7 @@ a value by then start with equal windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -24,10 +26,10 @@ from fleetlens.llm import arrays
 from fleetlens.llm.common import map_batches, stored, with_ids
 from fleetlens.llm.fm_index import suffix_order
 
-#: Bytes of the strings whose hashes give a window its anchor.
-SEED = 24
-#: Different runs with one anchor that are compared as text (about 2 MB); of more, each window is settled by its own hash.
-CROWD = 10_000
+#: Bytes of the strings whose hashes give a window its anchor, and of those that part crowded anchors in turn. The last is the window.
+SEEDS = (24, 50, 75)
+#: Different runs with one anchor that are compared together (under 1 MB); more are parted by the next seed.
+CROWD = 2000
 #: Bytes of runs that are sorted together.
 BLOCK_BYTES = 1 << 20
 
@@ -56,6 +58,7 @@ def _runs(chunk: arrays.Chunk, length: int, seed: int) -> dict[str, np.ndarray]:
     new = np.ones(len(at), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)
     new[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    new |= seed == length
     first = np.flatnonzero(new)
     windows, begin = np.diff(np.append(first, len(at))), at[first]
     text = np.searchsorted(chunk.offsets, begin, "right") - 1
@@ -66,14 +69,14 @@ def _runs(chunk: arrays.Chunk, length: int, seed: int) -> dict[str, np.ndarray]:
     return {"twice": twice, "text": text, "start": begin - chunk.offsets[text], "windows": windows, "anchor": anchor[first].view(np.int64), "digest": digest.view(np.int64)}
 
 
-def _find_runs(length: int):
-    """Runs of a task's texts. Of equal runs only the task's first must meet others; the rest are ``later`` already."""
+def _find_runs(length: int, seed: int):
+    """Runs of a task's texts, or parts of texts from ``start``. With a seed of ``length`` each window is a run. Of equal runs only the task's first must meet others; the rest are ``later`` already."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = batch.filter(batch.column(0).is_valid())
-            ids = known.column(0).to_numpy()
-            found = [{"doc_id": ids[c.first + r["text"]], **r} for c in arrays.chunks(known.column(1)) for r in [_runs(c, length, SEED)]]
+            ids, begins = known.column(0).to_numpy(), known.column(2).to_numpy()
+            found = [{"doc_id": ids[c.first + r["text"]], **r, "start": r["start"] + begins[c.first + r["text"]]} for c in arrays.chunks(known.column(1)) for r in [_runs(c, length, seed)]]
             if not found:
                 continue
             run = {k: np.concatenate([r[k] for r in found]) for k in found[0]}
@@ -192,39 +195,36 @@ def repeated_spans(texts: list[bytes], doc_ids: np.ndarray, starts: np.ndarray,
 
 def repeated_passages(docs: DataFrame, *, length: int = 100) -> DataFrame:
     """doc_id and ``spans`` (first byte and end, sorted, apart) of what repeats in ``docs`` (doc_id, text), for documents with any."""
-    runs = map_batches(docs.select("doc_id", "text"), _find_runs(length), RUN)
-
-    def met(runs: DataFrame) -> DataFrame:
-        # Runs that are later already only pass through, so they are dealt out evenly.
-        key = F.when(F.col("later"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
-        dealt = runs.withColumn("anchor", key).repartition("anchor").sortWithinPartitions("anchor", "digest", "doc_id", "start")
-        return stored(map_batches(dealt, _settle, SETTLED), "settled-runs")
-
-    settled = met(runs)
-    open_ = settled.filter("state != 'removed'")
-    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "state")).alias("runs"))
-    texts = with_ids(docs.select("doc_id", "text"), open_).join(wanted, "doc_id").select("doc_id", "runs", F.col("text").cast("binary").alias("raw"))
-    part = F.expr(f"substring(raw, run.start + 1, run.windows + {length - 1})")
-    pieces = stored(texts.select("doc_id", "raw", F.explode("runs").alias("run")).select("run.anchor", "doc_id", "run.start", "run.windows", "run.state", part.alias("part")), "compared-runs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, BLOCK_BYTES):
+        for table in _whole_groups(arrays.slices(batches), BLOCK_BYTES):
             found = repeated_spans(table.column("part").to_pylist(), table.column("doc_id").to_numpy(), table.column("start").to_numpy().astype(np.int64), length)
             yield pa.record_batch(dict(zip(("doc_id", "first", "end"), found)))
 
-    compared = pieces.filter("state = 'compared'").select("anchor", "doc_id", "start", "part").repartition("anchor").sortWithinPartitions("anchor")
-    spans = map_batches(compared, compare, "doc_id long, first long, end long")
-
-    window = F.expr(f"substring(part, i + 1, {length})")
-    single = pieces.filter("state = 'crowded'").select("doc_id", "start", "part", F.explode(F.expr("sequence(0, windows - 1)")).alias("i"))
-    single = single.select(F.xxhash64(window).alias("anchor"), F.xxhash64(F.lit(1), window).alias("digest"), "doc_id", (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("windows"), F.lit(False).alias("twice"), F.lit(False).alias("later"))
-    removed = settled.unionByName(met(single)).filter("state = 'removed'")
-    spans = spans.unionByName(removed.select("doc_id", F.col("start").cast("long").alias("first"), (F.col("start") + F.col("windows") + length - 1).cast("long").alias("end")))
+    spans, parts = [], docs.select("doc_id", "text", F.lit(0).alias("start"))
+    for seed in (*(seed for seed in SEEDS if seed < length), length):
+        # Runs that are later already only pass through, so they are dealt out evenly.
+        key = F.when(F.col("later"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
+        dealt = map_batches(parts, _find_runs(length, seed), RUN).withColumn("anchor", key).repartition("anchor")
+        settled = stored(map_batches(dealt.sortWithinPartitions("anchor", "digest", "doc_id", "start"), _settle, SETTLED), "settled-runs")
+        end = (F.col("start") + F.col("windows") + length - 1).cast("long")
+        spans.append(settled.filter("state = 'removed'").select("doc_id", F.col("start").cast("long").alias("first"), end.alias("end")))
+
+        open_ = settled.filter("state != 'removed'")
+        wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "state")).alias("runs"))
+        texts = with_ids(docs.select("doc_id", "text"), open_).join(wanted, "doc_id").select("doc_id", "runs", F.col("text").cast("binary").alias("raw"))
+        part = F.expr(f"substring(raw, run.start + 1, run.windows + {length - 1})")
+        pieces = stored(texts.select("doc_id", "raw", F.explode("runs").alias("run")).select("run.anchor", "doc_id", "run.start", "run.state", part.alias("part")), "compared-runs")
+        compared = pieces.filter("state = 'compared'").select("anchor", "doc_id", "start", "part").repartition("anchor").sortWithinPartitions("anchor")
+        spans.append(map_batches(compared, compare, "doc_id long, first long, end long"))
+        parts = pieces.filter("state = 'crowded'").select("doc_id", "part", "start")
+        if parts.isEmpty():
+            break
     merged = """aggregate(sort_array(collect_list(struct(first, end))), cast(array() AS array<struct<first: bigint, end: bigint>>), (done, x) ->
         CASE WHEN size(done) = 0 OR element_at(done, -1).end < x.first THEN array_append(done, x)
         WHEN element_at(done, -1).end >= x.end THEN done
         ELSE array_append(slice(done, 1, size(done) - 1), named_struct('first', element_at(done, -1).first, 'end', x.end)) END)"""
-    return stored(spans.groupBy("doc_id").agg(F.expr(merged).alias("spans")), "repeated-passages")
+    return stored(reduce(DataFrame.unionByName, spans).groupBy("doc_id").agg(F.expr(merged).alias("spans")), "repeated-passages")
 
 
 def without_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:

@@ -309,3 +309,48 @@ def test_empty_tables(spark, docs):
     ):
         assert df.count() == 0
     assert decontamination.overlap_report(docs, items).filter("contaminated").count() == 0
+
+
+def test_pages_keep_short_main_text_and_survive_odd_marks(spark):
+    line = "The harbour office said that boats may leave again from noon today, once the wind has dropped."
+    menu, foot = '<nav><ul><li><a href="/">Home</a></li></ul></nav>', "<footer><p>About us and imprint.</p></footer>"
+    bodies = {
+        f"{menu}<article><p>{line}</p></article>{foot}": line,
+        f"{menu}<h1>Boats</h1>{f'<p>{line}</p>' * 4}{foot}": " ".join(["Boats", *[line] * 4]),
+        f'<article><h1>Boats</h1><p>{line}</p><p>Read <a href="/x">{line}</a></p></article>': f"Boats {line} Read {line}",
+        f"<article><![ endif]><p>{line}</p><![photo 1]><![if x]><p>1 <math><mi>x</mi></math> {line}</p></article>": f"{line} 1 x {line}",
+    }
+    rows = [(k, f"u{k}", f"<html><head><title>t</title></head><body>{body}</body></html>", "x") for k, body in enumerate(bodies)]
+    rows += [(9, None, None, "x"), (9, None, "", "x"), rows[0]]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = [(r.page_id, r.text, r.n_chars) for r in html_extraction.extract(pages).collect()]
+    texts = [*bodies.values(), "", "", next(iter(bodies.values()))]
+    assert found == [(row[0], text, len(text)) for row, text in zip(rows, texts)]
+    assert html_extraction.extract(pages.limit(0)).count() == 0
+
+
+def test_no_mark_ends_the_parser():
+    rng = random.Random(3)
+    marks = ["<![", "<!", "<!--", "-->", "]]>", "]>", ">", "<?", "</", "<", "&#", "&#xD800;", "[CDATA[", "endif", "if gte mso 9", "\"", "=", "a", " ", "p", "<p>", "doctype"]
+    for _ in range(5000):
+        html_extraction.Page("".join(rng.choices(marks, k=12)))
+
+
+def test_pieces_of_a_table_fill_sequences_without_gaps(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(1, "BU SERGİSİ. YENİ, ESKİ!"), (1, "BU SERGİSİ. YENİ, ESKİ!"), (2, None), (3, ""), (None, "one two"), (4, "word " * 9000), *((k, "tie tie") for k in range(5, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    pieces = packing.pack(packing.token_pieces(docs, path, keep_ids=True)).collect()
+    whole = Tokenizer.from_file(path).encode("BU SERGİSİ. YENİ, ESKİ!", add_special_tokens=False).ids
+    assert [r.ids for r in pieces if r.doc_id == 1] == [[*whole, 1]] * 2
+    sequences: dict = {}
+    for r in pieces:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in sequences.values():
+        end = 0
+        for offset, length in sorted(places):
+            assert offset == end
+            end += length
+        assert end <= 4096
+    assert len(sequences) == -(-sum(r.length for r in pieces) // 4096)
+    assert packing.pack(packing.token_pieces(docs.limit(0), path)).count() == 0
