@@ -17,8 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from fleetlens.functions.json import json_scalar
 from fleetlens.functions.time import block_number, bucket_end, bucket_start, interval_seconds, parse_event_time
 
 
@@ -48,7 +48,7 @@ def time_rollup(
     timed = df.select(bucket_start(ts_col, granularity).alias("bucket_start"), *dim_cols)
     return (
         timed.filter(F.col("bucket_start").isNotNull())
-        .groupBy("bucket_start", *[c for c in timed.columns if c != "bucket_start"])
+        .groupBy("bucket_start", *[F.col(f"`{c}`") for c in timed.columns if c != "bucket_start"])
         .agg(F.count(F.lit(1)).alias(count_name))
     )
 
@@ -136,11 +136,6 @@ def stream_time_rollup(
     )
 
 
-def geo_dimension(lat: Column, lon: Column) -> Column:
-    """Latitude and longitude merged into one ``"lat,lon"`` dimension."""
-    return F.concat_ws(",", json_scalar(lat), json_scalar(lon))
-
-
 def time_rollup_auto(
     df: DataFrame,
     ts: str,
@@ -151,28 +146,25 @@ def time_rollup_auto(
     ts_format: str | None = None,
     count_name: str = "events",
 ) -> DataFrame:
-    """A rollup whose dimensions are all flattened fields of the rows except
-    the time, the ``exclude``d columns and the two ``geo`` leaves, which merge
-    into one ``geo`` dimension (``"lat,lon"``, null when either is missing).
+    """A rollup whose dimensions are all fields of the rows except the time and the ``exclude``d columns.
 
-    Dimensions are the sorted ``(path, value)`` leaves of each row, so rows
-    of any shape group together exactly when their leaves agree.
+    Dimensions keep their types; those inside structs are named by their path. The two ``geo``
+    fields become one dimension ``geo``, an array of both, or null unless both are there. An
+    empty array counts as null. Null is a value of its own.
     """
-    from fleetlens.operators.transforms import flatten_entries
-
-    columns = [c for c in df.columns if c != ts and c not in exclude]
-
-    def shape(entries: Column) -> Column:
-        if geo is None:
-            return F.struct(F.array_sort(entries).alias("dimensions"), F.lit(None).cast("string").alias("geo"))
-        lat = F.try_element_at(F.filter(entries, lambda e: e["path"] == geo[0]), F.lit(1))["value"]
-        lon = F.try_element_at(F.filter(entries, lambda e: e["path"] == geo[1]), F.lit(1))["value"]
-        geo_col = F.when((lat != "null") & (lon != "null"), F.concat_ws(",", lat, lon))
-        dims = F.array_sort(F.filter(entries, lambda e: ~e["path"].isin(*geo)))
-        return F.struct(dims.alias("dimensions"), geo_col.alias("geo"))
-
-    # The leaves are built once per row and bound by the lambda, then split
-    # into dimensions and geo inside a generator.
-    shaped = F.transform(F.array(flatten_entries(df, columns)), shape)
-    rows = df.select(F.col(ts).alias("_ts"), F.inline(shaped))
-    return time_rollup(rows, "_ts", ["geo", "dimensions"], granularity=granularity, ts_format=ts_format, count_name=count_name)
+
+    def fields(schema: StructType, prefix: str = "") -> list[tuple[str, Column, DataType]]:
+        found = []
+        for f in schema.fields:
+            path = prefix + f.name
+            column = F.col(".".join(f"`{part}`" for part in path.split("\0")))
+            found += fields(f.dataType, f"{path}\0") if isinstance(f.dataType, StructType) else [(path.replace("\0", "."), column, f.dataType)]
+        return found
+
+    leaves = fields(StructType([f for f in df.schema.fields if f.name != ts and f.name not in exclude]))
+    merged = {path: column for path, column, _ in leaves if geo and path in geo}
+    dims = [(F.when(F.size(column) > 0, column) if isinstance(kind, ArrayType) else column).alias(path) for path, column, kind in leaves if path not in merged]
+    if len(merged) == 2:
+        lat, lon = (merged[path] for path in geo)
+        dims.append(F.when(lat.isNotNull() & lon.isNotNull(), F.array(lat, lon)).alias("geo"))
+    return time_rollup(df, ts, dims, granularity=granularity, ts_format=ts_format, count_name=count_name)

@@ -101,9 +101,8 @@ def flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auto_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minute rollup whose dimensions are all flattened fields but the time,
-    the event id and the arrival time, with latitude and longitude merged
-    into one ``geo`` dimension."""
+    """Minute rollup over everything that an event says: system, actor, action, objects, message
+    and place, the last as one pair of latitude and longitude."""
     events = audit_events(spark, tables_dir)
     return time_rollup_auto(events, "timestamp", exclude=("event_uuid", "received_at"), ts_format="millis")
 

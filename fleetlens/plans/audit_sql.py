@@ -43,3 +43,10 @@ FANOUT_SQL = f"""
 SELECT 'json' AS sink, event_uuid FROM ({AUDIT_EVENTS_SQL})
 UNION ALL SELECT 'parquet', event_uuid FROM ({AUDIT_EVENTS_SQL})
 """
+
+AUTO_ROLLUP_SQL = """
+SELECT date_trunc('minute', epoch_ms("timestamp")) AS bucket_start, system, actor, action,
+       CASE WHEN len(objects) > 0 THEN objects END AS objects, message,
+       CASE WHEN location.lat IS NOT NULL AND location.lon IS NOT NULL THEN [location.lat, location.lon] END AS geo, count(*) AS events
+FROM (SELECT DISTINCT * FROM audit_events) WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""

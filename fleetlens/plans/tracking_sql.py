@@ -163,7 +163,7 @@ SELECT encode(key) AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM ({VEHI
 
 # Event time of a payload: digits are epoch milliseconds, ISO text without a
 # zone is UTC, anything else unreadable.
-_EVENT_TIME = r"""
+EVENT_TIME_SQL = r"""
 CASE
   WHEN trim("timestamp") = '' THEN NULL
   WHEN regexp_full_match(trim("timestamp"), '[0-9]+') THEN epoch_ms(TRY_CAST(trim("timestamp") AS BIGINT))
@@ -175,7 +175,7 @@ END
 
 TIMED_MESSAGES_SQL = f"""
 SELECT partition, "offset", CAST(broker_time AS TIMESTAMP) AS broker_time, vehicle_id, event,
-       {_EVENT_TIME} AS event_time
+       {EVENT_TIME_SQL} AS event_time
 FROM ({VALID_MESSAGES_SQL}) m WHERE reason IS NULL
 """
 

@@ -52,6 +52,7 @@ CASES = [
     (audit.minute_rollup, audit_sql.MINUTE_ROLLUP_SQL),
     (audit.rollup_job, audit_sql.SEGMENTED_ROLLUP_SQL),
     (audit.watermarked_rollup, audit_sql.WATERMARKED_ROLLUP_SQL),
+    (audit.auto_rollup, audit_sql.AUTO_ROLLUP_SQL),
     (audit.fanout_job, audit_sql.FANOUT_SQL),
 ]
 

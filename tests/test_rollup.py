@@ -105,15 +105,19 @@ def test_time_rollup_reads_text_or_millis(spark):
     assert by_text == by_millis == {(at(10, 0), "a", 2)}
 
 
-def test_auto_dimensions_merge_geo(spark):
+def test_auto_dimensions_keep_types_and_merge_geo(spark):
     from fleetlens.operators.rollup import time_rollup_auto
 
     rows = [
-        (at(9, 0, 1), "WEB", {"lat": 1.5, "lon": 2.0}),
-        (at(9, 0, 2), "WEB", {"lat": 1.5, "lon": 2.0}),
-        (at(9, 0, 3), "WEB", {"lat": 1.5, "lon": None}),
-        (at(9, 0, 4), "AD", None),
+        (at(9, 0, 1), "WEB", ["a", "b"], {"lat": 1.5, "lon": 2.0, "floor": 3}),
+        (at(9, 0, 2), "WEB", ["a", "b"], {"lat": 1.5, "lon": 2.0, "floor": 3}),
+        (at(9, 0, 2), "WEB", ["b", "a"], {"lat": 1.5, "lon": 2.0, "floor": 3}),
+        (at(9, 0, 3), "WEB", [], {"lat": 1.5, "lon": None, "floor": None}),
+        (at(9, 0, 4), "WEB", None, None),
+        (None, "AD", None, None),
     ]
-    df = spark.createDataFrame(rows, "ts timestamp, system string, location struct<lat:double,lon:double>")
-    got = {(r["geo"], tuple((e["path"], e["value"]) for e in r["dimensions"]), r["events"]) for r in time_rollup_auto(df, "ts").collect()}
-    assert got == {("1.5,2.0", (("system", '"WEB"'),), 2), (None, (("system", '"WEB"'),), 1), (None, (("system", '"AD"'),), 1)}
+    df = spark.createDataFrame(rows, "ts timestamp, system string, objects array<string>, location struct<lat:double,lon:double,floor:int>")
+    rolled = time_rollup_auto(df, "ts")
+    assert rolled.columns == ["bucket_start", "system", "objects", "location.floor", "geo", "events"]
+    got = sorted((tuple(r)[1:] for r in rolled.collect()), key=repr)
+    assert got == sorted([("WEB", ["a", "b"], 3, [1.5, 2.0], 2), ("WEB", ["b", "a"], 3, [1.5, 2.0], 1), ("WEB", None, None, None, 2)], key=repr)
