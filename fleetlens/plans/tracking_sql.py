@@ -228,3 +228,18 @@ BOARD_SQL = f"""
 SELECT k.dimension, k.key, k.position, c.count
 FROM dashboard_keys k LEFT JOIN ({DIMENSION_COUNTS_SQL}) c ON c.dimension = k.dimension AND c.key = k.key
 """
+
+# The same, run once a day: a day's watermark comes from the days before.
+DAILY_WATERMARK_ROLLUP_SQL = f"""
+WITH t AS (SELECT *, CAST(broker_time AS DATE) AS day FROM ({TIMED_MESSAGES_SQL}) x WHERE event_time IS NOT NULL),
+days AS (
+  SELECT day, max(max(event_time)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS watermark
+  FROM t GROUP BY day
+)
+SELECT date_trunc('minute', event_time) AS bucket_start, event, count(*) AS events FROM t JOIN days USING (day)
+WHERE watermark IS NULL OR date_trunc('minute', event_time) + INTERVAL 1 MINUTE > watermark GROUP BY 1, 2
+"""
+
+PUBLISHED_UPDATES_SQL = f"""
+SELECT destination, key, count, value_bytes, payload FROM ({CHANGELOG_FEED_SQL})
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.changelog import running_count
-from fleetlens.operators.counts import DIMENSIONS, dimension_keys
+from fleetlens.operators.counts import DIMENSIONS, bytes_to_count, count_feed, count_to_bytes, dimension_keys
 from fleetlens.operators.ingest import TRACKING_FIELDS, decode_tracking, with_ingestion_time
 from fleetlens.operators.rollup import stream_time_rollup
 from fleetlens.operators.transforms import tokenize
@@ -103,6 +103,7 @@ def start_changelog(
     state_dir: str,
     checkpoint: str,
     *,
+    feeds_dir: str | None = None,
     name: str | None = "tracking_changelog",
     trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -113,6 +114,10 @@ def start_changelog(
     counts inside the batch come from the skew-safe two-level window, and the
     totals of earlier batches (a versioned table in ``state_dir``) are added.
     The batch's updates go to ``out_dir/batch=<id>``, overwritten on replay.
+
+    With ``feeds_dir`` every update is also published twice from there, see
+    :func:`publish_updates`. Totals advance last, so a batch that failed between
+    its writes starts again from the same totals and replaces all of them.
     """
     spark = envelope_stream.sparkSession
     messages = unique_messages(envelope_stream)
@@ -131,6 +136,8 @@ def start_changelog(
                 "dimension", "key", "partition", "offset", (F.coalesce("_before", F.lit(0)) + F.col("_in_batch")).alias("count")
             )
             out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+            if feeds_dir is not None:
+                publish_updates(spark.read.parquet(f"{out_dir}/batch={batch_id}"), feeds_dir, batch_id)
             increments = long.groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("count"))
             add_to_totals(spark, increments, state_dir, ["dimension", "key"], "count", batch_id, CHANGELOG_TOTALS_SCHEMA, versions=versions)
         finally:
@@ -139,6 +146,32 @@ def start_changelog(
     return _start(messages.writeStream.foreachBatch(step), checkpoint, name, trigger)
 
 
+def publish_updates(updates: DataFrame, feeds_dir: str, batch_id: int) -> None:
+    """Publish a batch of count updates (dimension, key, count) to both feeds: the count as
+    eight big-endian bytes under ``counts``, and a JSON message under ``messages``. Records carry
+    their destination, the feed of their dimension, and replace those of an earlier try."""
+    fed = count_feed(updates)
+    for feed, value in (("counts", count_to_bytes(F.col("count"))), ("messages", F.encode("payload", "UTF-8"))):
+        write_feed(fed.select("destination", F.encode("key", "UTF-8").alias("key"), value.alias("value")), f"{feeds_dir}/{feed}/batch={batch_id}")
+
+
+def write_feed(records: DataFrame, path: str) -> None:
+    """Write one batch of a feed, in place of any earlier try."""
+    records.write.mode("overwrite").parquet(path)
+
+
+def read_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """All published updates, each with its binary count and its JSON message:
+    ``(destination, key, count, value_bytes, payload)``."""
+    schema = "destination string, key binary, value binary"
+    text = F.col("key").cast("string").alias("key")
+    counts, messages = (spark.read.schema(schema).parquet(f"{feeds_dir}/{feed}") for feed in ("counts", "messages"))
+    payload = F.col("value").cast("string")
+    messages = messages.select("destination", text, F.get_json_object(payload, "$.count").cast("bigint").alias("count"), payload.alias("payload"))
+    counts = counts.select("destination", text, bytes_to_count(F.col("value")).alias("count"), F.col("value").alias("value_bytes"))
+    return counts.join(messages, ["destination", "key", "count"], "full")
+
+
 def start_rollup(
     stream: DataFrame,
     ts: str,
@@ -152,11 +185,26 @@ def start_rollup(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """A windowed rollup in append mode: each bucket is written once, after
-    the watermark passes its end, and rows for closed buckets are dropped."""
+    the watermark passes its end, and rows for closed buckets are dropped.
+
+    Lateness is judged batch by batch: a batch's watermark is the largest ``ts`` of all
+    earlier ones less ``lateness``. :func:`finish_rollup` writes the buckets that are open
+    when the input ends."""
     rolled = stream_time_rollup(stream, ts, dims, granularity=granularity, lateness=lateness)
     return _start(rolled.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, name, trigger)
 
 
+def finish_rollup(spark: SparkSession, out_dir: str, last_dir: str, checkpoint: str, dims: Sequence[str]) -> DataFrame:
+    """Write the buckets that :func:`start_rollup` still holds open to ``last_dir`` and return all
+    buckets. They are read from the state in its checkpoint. Call it when the input has ended
+    and the query has stopped; a second call changes nothing."""
+    held = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    buckets = held.select(F.col("key.window.start").alias("bucket_start"), *(F.col(f"key.{d}").alias(d) for d in dims), F.col("value.count").alias("events"))
+    buckets.write.mode("overwrite").parquet(last_dir)
+    closed = spark.read.schema(buckets.schema).parquet(out_dir)
+    return closed.unionByName(spark.read.schema(buckets.schema).parquet(last_dir))
+
+
 def start_stage(
     envelope_stream: DataFrame,
     stage_dir: str,

@@ -117,3 +117,46 @@ def test_live_counts_publish_absolute_updates(spark, tables, workdir):
     latest = {r["key"]: r["count"] for r in updates.groupBy("key").agg(F.max_by("count", "batch").alias("count")).collect()}
     want = {f"{r['dimension']}:{r['key']}": r["count"] for r in tracking.all_counts(spark, tables).collect()}
     assert latest == want
+
+
+def test_a_failure_between_two_feeds_loses_and_repeats_nothing(spark, odd_tables, workdir, monkeypatch):
+    from fleetlens.plans import tracking_sql
+    from tests.conftest import duck, sql_rows
+
+    topic = spark.read.parquet(f"{odd_tables}/tracking_topic.parquet")
+    write, calls = jobs.write_feed, []
+
+    def fail_once(records, path):
+        calls.append(path)
+        if len(calls) == 4:  # the second batch has published its counts, not its messages
+            raise OSError("the feed is out of reach")
+        write(records, path)
+
+    def start(stream):
+        query = jobs.start_changelog(stream, f"{workdir}/out", f"{workdir}/state", f"{workdir}/ckpt", feeds_dir=f"{workdir}/feeds")
+        try:
+            jobs.run_to_end(query)
+        except Exception:
+            return start(stream)
+        return query
+
+    monkeypatch.setattr(jobs, "write_feed", fail_once)
+    feed(spark, topic, "timestamp", f"{workdir}/src", start, replay_last=True)
+    assert calls[3] == calls[5]
+    assert rows_of(jobs.read_feeds(spark, f"{workdir}/feeds")) == sql_rows(duck(odd_tables), tracking_sql.PUBLISHED_UPDATES_SQL)
+
+
+def test_daily_rollup_writes_every_bucket_once(spark, tables, workdir):
+    from fleetlens.plans import tracking_sql
+    from tests.conftest import duck, sql_rows
+
+    topic = spark.read.parquet(f"{tables}/tracking_topic.parquet").filter("timestamp < '2026-03-07'")
+    con = duck(tables)
+    con.execute("CREATE TEMP VIEW tracking_topic AS SELECT * FROM memory.main.tracking_topic WHERE timestamp < '2026-03-07'")
+    for day in range(1, 7):
+        topic.filter(F.dayofmonth("timestamp") == day).coalesce(1).write.mode("append").parquet(f"{workdir}/src")
+        if day in (3, 6):
+            stream = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/src")
+            jobs.run_to_end(jobs.start_rollup(timed_messages(stream), "event_time", ["event"], f"{workdir}/out", f"{workdir}/ckpt"))
+    finish = lambda: rows_of(jobs.finish_rollup(spark, f"{workdir}/out", f"{workdir}/last", f"{workdir}/ckpt", ["event"]))
+    assert finish() == finish() == sql_rows(con, tracking_sql.DAILY_WATERMARK_ROLLUP_SQL)
