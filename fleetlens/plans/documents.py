@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import parse_event_time
 from fleetlens.operators.ingest import ingest_documents
+from fleetlens.operators.json_tree import json_leaves, json_schema
 from fleetlens.operators.rollup import time_rollup
-from fleetlens.operators.transforms import flatten_json
 from fleetlens.session import read_table
 
 DOCUMENTS_TABLE = "json_documents"
@@ -21,8 +21,13 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leaves(spark: SparkSession, tables_dir: str, max_depth: int = 32) -> DataFrame:
-    """Every leaf of every valid document: ``(doc_id, path, value)``."""
-    return flatten_json(documents(spark, tables_dir), "doc", keep=("doc_id",), max_depth=max_depth)
+    """Every leaf of every valid document, those of repeated keys too: ``(doc_id, path, value)``."""
+    return json_leaves(read_table(spark, tables_dir, DOCUMENTS_TABLE), "body", ["doc_id"], max_depth=max_depth)
+
+
+def schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field path of the documents with its types, and how many documents have each."""
+    return json_schema(read_table(spark, tables_dir, DOCUMENTS_TABLE), "body")
 
 
 def leaf_rollup(spark: SparkSession, tables_dir: str, time_path: str = "timestamp") -> DataFrame:
@@ -35,10 +40,7 @@ def leaf_rollup(spark: SparkSession, tables_dir: str, time_path: str = "timestam
     same pairs in the same minute count together. A document without leaves
     counts with empty dimensions.
     """
-    # One row without a path per valid document keeps those that have no leaf.
-    valid = documents(spark, tables_dir).filter(F.col("doc").isNotNull())
-    none = F.lit(None).cast("string")
-    flat = leaves(spark, tables_dir).unionByName(valid.select("doc_id", none.alias("path"), none.alias("value")))
+    flat = json_leaves(read_table(spark, tables_dir, DOCUMENTS_TABLE), "body", ["doc_id"], keep_empty=True)
     time_text = F.when(F.col("path") == time_path, F.trim(F.col("value"), F.lit('"')))
     per_doc = flat.groupBy("doc_id").agg(
         F.max(time_text).alias("time_text"),
