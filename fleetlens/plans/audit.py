@@ -17,11 +17,11 @@ from fleetlens.operators.rollup import drop_late_in_order, time_rollup, time_rol
 from fleetlens.operators.transforms import flatten
 from fleetlens.session import new_work_dir, read_table, stage
 from fleetlens.sinks.delivery import (
-    FolderClient,
+    deliver,
     fan_out,
-    publish,
     read_rollup,
     read_topic_folder,
+    routed_messages,
     to_records,
     write_json,
     write_rollup,
@@ -144,8 +144,7 @@ def fanout_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def routed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send every event to an endpoint: topic ``audit/<system>`` per row
     (``audit/unknown`` without a system), quality of service 2 for logins and
-    1 otherwise. The endpoint here is a folder client; the job reads back
-    what it received as ``(topic, qos, payload)``."""
+    1 otherwise. Returns what has arrived there as ``(topic, qos, payload)``."""
     root = out_dir or new_work_dir(spark, "audit-routed")
     events = audit_events(spark, tables_dir)
     routed = events.withColumns(
@@ -154,13 +153,12 @@ def routed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
             "_qos": F.when(F.col("action") == "LOGIN", F.lit(2)),
         }
     )
-    publish(
+    messages = routed_messages(
         routed,
-        lambda: FolderClient(root),
         topic="audit/unknown",
         qos=1,
         topic_col="_topic",
         qos_col="_qos",
         columns=AUDIT_COLUMNS,
     )
-    return spark.read.schema("topic string, qos int, payload string").json(root).select("topic", "qos", "payload")
+    return deliver(messages, root)

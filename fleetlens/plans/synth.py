@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.session import new_work_dir, read_table
-from fleetlens.sinks.delivery import fan_out, json_value, write_json, write_topic
+from fleetlens.sinks.delivery import deliver, fan_out, json_value, routed_messages, write_json, write_topic
 from fleetlens.synth.draws import pick
 from fleetlens.synth.generate import generate, generate_documents
-from fleetlens.synth.workflow import generate_all, generate_events, read_templates, read_workflows
+from fleetlens.synth.workflow import generate_all, generate_events, read_templates, read_workflows, with_step_settings
 
 TEMPLATES_TABLE = "gen_templates"
 STEPS_TABLE = "workflow_steps"
@@ -164,6 +164,18 @@ def simulation(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return json_back.select(F.lit("json").alias("sink"), *cols).unionByName(parquet_back.select(F.lit("parquet").alias("sink"), *cols))
 
 
+def step_routed(spark: SparkSession, tables_dir: str, out_dir: str | None = None, topic: str = "/logevent", qos: int = 2) -> DataFrame:
+    """All workflows run, and every event delivered to the endpoint under the topic and quality of
+    service that its step sets, each on its own falling back to ``topic`` and ``qos``. Returns
+    what has arrived."""
+    wfs = list(workflows(spark, tables_dir).values())
+    log = generate_all(spark, wfs, templates(spark, tables_dir), cycles=100, seed=SEED, start=WORKFLOW_START)
+    routed = with_step_settings(log, read_table(spark, tables_dir, "step_producers"), "mqtt")
+    event = ["workflow", "instance", "cycle", "seq", "step", "template"]
+    messages = routed_messages(routed, topic=topic, qos=qos, topic_col="topic", qos_col="qos", payload_col="payload", keep=event)
+    return deliver(messages, out_dir or new_work_dir(spark, "step-routed"))
+
+
 def generated_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 50) -> DataFrame:
     """door_audit records as an unbounded stream of 1,000 rows per batch,
     stopped after ``batches`` batches; returns every row produced."""

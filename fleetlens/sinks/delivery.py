@@ -171,7 +171,8 @@ class FolderClient:
 
     It stands in for an endpoint client (HTTP, MQTT, NATS, IoT hub) and has
     the same three methods: ``send``, ``flush`` and ``close``. Each instance
-    writes its own file under ``root/route=<topic>/``.
+    writes its own file under ``root/route=<topic>/``, so all tasks must see ``root`` as a local
+    folder. :func:`deliver` needs no such folder.
     """
 
     def __init__(self, root: str):
@@ -197,9 +198,8 @@ class FolderClient:
             handle.close()
 
 
-def publish(
+def routed_messages(
     df: DataFrame,
-    client_factory: Callable[[], object],
     *,
     topic: str,
     qos: int = 2,
@@ -208,20 +208,38 @@ def publish(
     columns: Sequence[str] | None = None,
     flatten: bool = False,
     payload_col: str | None = None,
-) -> None:
-    """Send each row as a JSON message to an outside endpoint.
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Each row as a message ``(*keep, topic, qos, payload)`` with the row as JSON.
 
     A row may override the topic and the quality of service separately
-    through ``topic_col`` and ``qos_col``. Payloads are built on the JVM;
-    each partition then opens one client from ``client_factory``, sends its
-    rows, flushes and closes. ``payload_col`` sends a ready-made text column
-    as it is instead of the row as JSON. A failed send fails the task, and Spark retries
-    it, so receivers may see a message more than once.
+    through ``topic_col`` and ``qos_col``. ``payload_col`` takes a ready-made text column
+    as it is instead of the row as JSON.
     """
     payload = F.col(payload_col) if payload_col else json_value(df, columns, flatten=flatten)
     route_topic = F.coalesce(F.col(topic_col), F.lit(topic)) if topic_col else F.lit(topic)
     route_qos = F.coalesce(F.col(qos_col).cast("int"), F.lit(qos)) if qos_col else F.lit(qos)
-    messages = df.select(route_topic.alias("topic"), route_qos.alias("qos"), payload.alias("payload"))
+    return df.select(*keep, route_topic.alias("topic"), route_qos.alias("qos"), payload.alias("payload"))
+
+
+def deliver(messages: DataFrame, root: str) -> DataFrame:
+    """Deliver messages to the endpoint's folder ``root`` and return what has arrived there.
+
+    Spark commits each task's messages once, so a task that failed and ran again delivers none
+    twice. ``root`` may be any storage that the cluster shares.
+    """
+    messages.write.mode("append").parquet(root)
+    return messages.sparkSession.read.schema(messages.schema).parquet(root)
+
+
+def publish(df: DataFrame, client_factory: Callable[[], object], **routing) -> None:
+    """Send each row as a JSON message to an outside endpoint; ``routing`` is as in :func:`routed_messages`.
+
+    Payloads are built on the JVM; each partition then opens one client from ``client_factory``,
+    sends its rows, flushes and closes. A failed send fails the task, and Spark retries
+    it, so receivers may see a message more than once.
+    """
+    messages = routed_messages(df, **routing)
 
     def send_partition(rows: Iterable) -> None:
         client = client_factory()

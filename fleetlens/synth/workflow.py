@@ -249,3 +249,11 @@ def generate_all(
     for log in logs[1:]:
         out = out.unionByName(log, allowMissingColumns=True)
     return out
+
+
+def with_step_settings(log: DataFrame, settings: DataFrame, producer: str) -> DataFrame:
+    """Add ``topic`` and ``qos`` to every event: what its workflow step sets for sinks of type
+    ``producer``, or null where it sets nothing. ``settings`` has workflow_name, step_index,
+    producer, topic and qos; other producers' rows don't matter."""
+    own = settings.filter(F.col("producer") == producer).groupBy(F.col("workflow_name").alias("workflow"), F.col("step_index").cast("int").alias("step"))
+    return log.join(own.agg(F.max("topic").alias("topic"), F.max("qos").alias("qos")), ["workflow", "step"], "left")

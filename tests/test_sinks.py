@@ -67,3 +67,19 @@ def test_routed_records_land_in_their_topics(spark, workdir):
     back = read_topic_folder(spark, workdir)
     got = sorted((r["topic"], r["route"], bytes(r["value"])) for r in back.collect())
     assert got == [("/topic/a", "_topic_a", b"v1"), ("/topic/a", "_topic_a", b"v3"), ("/topic/b", "_topic_b", b"v2")]
+
+
+def test_steps_route_their_own_events(spark, tables, workdir):
+    from fleetlens.plans import synth
+
+    rows = synth.step_routed(spark, tables, f"{workdir}/endpoint").collect()
+    settings = {(r.workflow_name, r.step_index): r for r in spark.read.parquet(f"{tables}/step_producers.parquet").filter("producer = 'mqtt'").collect()}
+    assert len({(r.workflow, r.instance, r.cycle, r.seq) for r in rows}) == len(rows) == synth.union(spark, tables).count()
+    routes = set()
+    for r in rows:
+        own = settings.get((r.workflow, r.step))
+        assert r.topic == (own.topic if own and own.topic is not None else "/logevent")
+        assert r.qos == (own.qos if own and own.qos is not None else 2)
+        assert json.loads(r.payload) is not None
+        routes.add((r.topic, r.qos))
+    assert len(routes) > 1
