@@ -3,9 +3,9 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts earlier. Equal
 strings share their anchor, the least hash of the short strings inside them, so texts
 are cut into runs of windows with one anchor, and runs meet by anchor. Equal runs
-settle at once: all but the first go. Where very many different runs share an anchor, they
-are cut anew by anchors of longer strings, which fewer of them share. The others are
-compared window by window: their suffixes are sorted into a Burrows-Wheeler
+settle at once: all but the first go. Where different runs with one anchor are too long
+to compare together, they are cut anew by anchors of longer strings, which fewer of them
+share. The others are compared window by window: their suffixes are sorted into a Burrows-Wheeler
 transform, and breadth-first backward extension of its intervals derives the common
 prefixes of neighbours by increasing value. It stops at ``length``; neighbours without
 a value by then start with equal windows.
@@ -14,7 +14,7 @@ a value by then start with equal windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -28,10 +28,10 @@ from fleetlens.llm.fm_index import suffix_order
 
 #: Bytes of the strings whose hashes give a window its anchor, and of those that part crowded anchors in turn. The last is the window.
 SEEDS = (24, 50, 75)
-#: Different runs with one anchor that are compared together (under 1 MB); more are parted by the next seed.
-CROWD = 2000
-#: Bytes of runs that are sorted together.
-BLOCK_BYTES = 1 << 20
+#: Bytes of different runs with one anchor that are compared together; more are parted by the next seed.
+CROWD = 1 << 18
+#: Bytes of texts or runs that are worked on together; arrays made from them take about 100 times that.
+BLOCK_BYTES = 1 << 18
 
 RUN = "anchor long, digest long, doc_id long, start int, windows int, twice boolean, later boolean"
 SETTLED = "anchor long, doc_id long, start int, windows int, state string"
@@ -76,7 +76,7 @@ def _find_runs(length: int, seed: int):
         for batch in batches:
             known = batch.filter(batch.column(0).is_valid())
             ids, begins = known.column(0).to_numpy(), known.column(2).to_numpy()
-            found = [{"doc_id": ids[c.first + r["text"]], **r, "start": r["start"] + begins[c.first + r["text"]]} for c in arrays.chunks(known.column(1)) for r in [_runs(c, length, seed)]]
+            found = [{"doc_id": ids[c.first + r["text"]], **r, "start": r["start"] + begins[c.first + r["text"]]} for c in arrays.chunks(known.column(1), BLOCK_BYTES) for r in [_runs(c, length, seed)]]
             if not found:
                 continue
             run = {k: np.concatenate([r[k] for r in found]) for k in found[0]}
@@ -122,7 +122,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
         yield pa.Table.from_batches(kept)
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Sort runs that met by anchor into removed ones, ones to compare, and ones whose anchor is too crowded for that."""
     for table in _whole_groups(batches, BLOCK_BYTES):
         run = {k: table.column(k).to_numpy() for k in ("anchor", "digest", "doc_id", "start", "windows")}
@@ -131,7 +131,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.concatenate([[0], np.cumsum(run["anchor"][1:] != run["anchor"][:-1])])
         kinds = np.bincount(group[~removed], minlength=group[-1] + 1)[group]
         compared = ~removed & ((kinds > 1) | table.column("twice").to_numpy())
-        state = np.where(removed, "removed", np.where(kinds > CROWD, "crowded", "compared"))
+        size = np.bincount(group, compared * (run["windows"] + length - 1.0))[group]
+        state = np.where(removed, "removed", np.where(size > CROWD, "crowded", "compared"))
         keep = removed | compared
         yield pa.record_batch({k: run[k][keep] for k in ("anchor", "doc_id", "start", "windows")} | {"state": pa.array(state[keep], pa.string())})
 
@@ -197,7 +198,7 @@ def repeated_passages(docs: DataFrame, *, length: int = 100) -> DataFrame:
     """doc_id and ``spans`` (first byte and end, sorted, apart) of what repeats in ``docs`` (doc_id, text), for documents with any."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(arrays.slices(batches), BLOCK_BYTES):
+        for table in _whole_groups(arrays.slices(batches, 500), BLOCK_BYTES):
             found = repeated_spans(table.column("part").to_pylist(), table.column("doc_id").to_numpy(), table.column("start").to_numpy().astype(np.int64), length)
             yield pa.record_batch(dict(zip(("doc_id", "first", "end"), found)))
 
@@ -206,7 +207,7 @@ def repeated_passages(docs: DataFrame, *, length: int = 100) -> DataFrame:
         # Runs that are later already only pass through, so they are dealt out evenly.
         key = F.when(F.col("later"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
         dealt = map_batches(parts, _find_runs(length, seed), RUN).withColumn("anchor", key).repartition("anchor")
-        settled = stored(map_batches(dealt.sortWithinPartitions("anchor", "digest", "doc_id", "start"), _settle, SETTLED), "settled-runs")
+        settled = stored(map_batches(dealt.sortWithinPartitions("anchor", "digest", "doc_id", "start"), partial(_settle, length=length), SETTLED), "settled-runs")
         end = (F.col("start") + F.col("windows") + length - 1).cast("long")
         spans.append(settled.filter("state = 'removed'").select("doc_id", F.col("start").cast("long").alias("first"), end.alias("end")))
 
