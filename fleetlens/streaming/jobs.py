@@ -191,7 +191,15 @@ def start_rollup(
     earlier ones less ``lateness``. :func:`finish_rollup` writes the buckets that are open
     when the input ends."""
     rolled = stream_time_rollup(stream, ts, dims, granularity=granularity, lateness=lateness)
-    return _start(rolled.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, name, trigger)
+    # With several stateful steps, Spark judges lateness by the watermark of the batch before. The
+    # query copies its settings when it starts, so this one is set for it alone.
+    settings, several = stream.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = settings.get(several)
+    settings.set(several, "false")
+    try:
+        return _start(rolled.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, name, trigger)
+    finally:
+        settings.set(several, before)
 
 
 def finish_rollup(spark: SparkSession, out_dir: str, last_dir: str, checkpoint: str, dims: Sequence[str]) -> DataFrame:

@@ -160,3 +160,16 @@ def test_daily_rollup_writes_every_bucket_once(spark, tables, workdir):
             jobs.run_to_end(jobs.start_rollup(timed_messages(stream), "event_time", ["event"], f"{workdir}/out", f"{workdir}/ckpt"))
     finish = lambda: rows_of(jobs.finish_rollup(spark, f"{workdir}/out", f"{workdir}/last", f"{workdir}/ckpt", ["event"]))
     assert finish() == finish() == sql_rows(con, tracking_sql.DAILY_WATERMARK_ROLLUP_SQL)
+
+
+def test_rollup_drops_rows_that_the_batch_before_made_late(spark, workdir):
+    batches = [[(10, 0), (12, 0)], [(10, 5), (11, 55), (14, 0)], [(13, 0), (13, 55), (15, 0)]]
+    schema = "id long, ts timestamp"
+    for k, times in enumerate(batches):
+        rows = [(10 * k + i, datetime(2026, 3, 1, *time)) for i, time in enumerate(times)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{workdir}/src")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/src").dropDuplicates(["id"])
+    jobs.run_to_end(jobs.start_rollup(stream, "ts", [], f"{workdir}/out", f"{workdir}/ckpt"))
+    kept = jobs.finish_rollup(spark, f"{workdir}/out", f"{workdir}/last", f"{workdir}/ckpt", [])
+    found = sorted((r.bucket_start.hour, r.bucket_start.minute) for r in kept.collect())
+    assert found == [(10, 0), (11, 55), (12, 0), (13, 55), (14, 0), (15, 0)]
