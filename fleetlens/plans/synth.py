@@ -14,6 +14,7 @@ from fleetlens.synth.generate import generate, generate_documents
 from fleetlens.synth.workflow import generate_all, generate_events, read_templates, read_workflows, with_step_settings
 
 TEMPLATES_TABLE = "gen_templates"
+ARRAY_TEMPLATES_TABLE = "array_templates"
 STEPS_TABLE = "workflow_steps"
 
 SEED = 7
@@ -91,6 +92,12 @@ def counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.select("row_id", "probe_mix.seq", "probe_mix.seq2")
 
 
+def array_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose stops and alerts are numbered by counters inside arrays that vary from row to row."""
+    template = read_templates(read_table(spark, tables_dir, ARRAY_TEMPLATES_TABLE))["trip_stops"]
+    return generate(spark, template, ROWS, seed=SEED)
+
+
 def increments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The randomly rising series odo."""
     d = _probe(spark, tables_dir, "probe_mix")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.synth.draws import exclusive_prefix_sum
+from fleetlens.synth.draws import exclusive_prefix_sums
 from fleetlens.synth.template import Compiler, TemplateError, load_template
 
 
@@ -40,20 +40,11 @@ def compile_template(
     now: Column,
     on_error: str = "fail",
     functions: Mapping[str, Callable[..., Column]] | None = None,
-    allow_increments: bool = True,
 ) -> Compiler:
-    """Compile a template for rows identified by ``ids``; counters and
-    increments read the helper columns ``_ctr_<name>`` and ``_acc_<name>``
-    that the caller adds. Errors surface here, before any job runs."""
-    compiler = Compiler(
-        seed,
-        ids,
-        now,
-        counter=lambda name, use: F.col(f"_ctr_{name}") + F.lit(use),
-        increment=(lambda name, use: F.col(f"_acc_{name}")) if allow_increments else None,
-        functions=functions,
-        on_error=on_error,
-    )
+    """Compile a template for rows identified by ``ids``; named series start from
+    columns that the caller adds, one for each key of the result's ``advanced``.
+    Errors surface here, before any job runs."""
+    compiler = Compiler(seed, ids, now, functions=functions, on_error=on_error)
     compiler.expr = compiler.compile(_as_tree(template))
     return compiler
 
@@ -86,27 +77,15 @@ def generate_documents(
         for name, t in templates.items()
     }
     base = spark.range(0, rows, 1, num_partitions).withColumnRenamed("id", "row_id")
-    counters: dict[str, int] = {}
-    steps: dict[str, list[Column]] = {}
+    advanced: dict[str, int | Column] = {}
     for c in compiled.values():
-        for name, uses in c.usage.counters.items():
-            if name in counters:
-                raise TemplateError(f"counter {name!r} is used by several templates of one job")
-            counters[name] = uses
-        for name, cols in c.increment_steps.items():
-            if name in steps:
-                raise TemplateError(f"series {name!r} is used by several templates of one job")
-            steps[name] = list(cols)
-    helpers = {f"_ctr_{name}": row * F.lit(uses) for name, uses in counters.items()}
-    for name, cols in steps.items():
-        total = cols[0]
-        for col in cols[1:]:
-            total = total + col
-        helpers[f"_step_{name}"] = total
-    if helpers:
-        base = base.withColumns(helpers)
-    for name in steps:
-        base = exclusive_prefix_sum(base, [], ["row_id"], f"_step_{name}", f"_acc_{name}", block_size=increment_block)
+        shared = advanced.keys() & c.advanced.keys()
+        if shared:
+            raise TemplateError(f"several templates of one job use the series {sorted(shared)}")
+        advanced |= c.advanced
+    base = base.withColumns({series: row * F.lit(by) if isinstance(by, int) else by for series, by in advanced.items()})
+    varying = [series for series, by in advanced.items() if not isinstance(by, int)]
+    base = exclusive_prefix_sums(base, [], ["row_id"], varying, block_size=increment_block)
     return base.select("row_id", *[c.expr.alias(name) for name, c in compiled.items()])
 
 
@@ -154,14 +133,17 @@ def generate_stream(
     Row ``value`` of the rate source is the row id, so every column except the
     clock equals the batch generator's row with the same id and seed. The
     clock (``now``) is the batch's time and never decreases. Templates needing
-    running state across rows (random increments) are refused.
+    running state across rows (random increments, and counters in arrays of
+    varying length or choice) are refused.
     """
     if start_millis is None:
         start_millis = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
     row = F.col("row_id")
     compiler = compile_template(
-        template, seed=seed, ids=[row], now=F.col("_batch_time"), functions=functions, allow_increments=False
+        template, seed=seed, ids=[row], now=F.col("_batch_time"), functions=functions
     )
+    if not all(isinstance(by, int) for by in compiler.advanced.values()):
+        raise TemplateError("a stream cannot sum up series that rise by a different amount in each row")
     source = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", str(rows_per_batch))
@@ -170,9 +152,7 @@ def generate_stream(
         .load()
     )
     base = source.select(F.col("value").alias("row_id"), F.col("timestamp").alias("_batch_time"))
-    helpers = {f"_ctr_{name}": row * F.lit(uses) for name, uses in compiler.usage.counters.items()}
-    if helpers:
-        base = base.withColumns(helpers)
+    base = base.withColumns({series: row * F.lit(uses) for series, uses in compiler.advanced.items()})
     return _document_columns(base.select("row_id", compiler.expr.alias("_doc")))
 
 

@@ -10,7 +10,13 @@ expression; executors then evaluate it for every row. A leaf is
 
 An array may start with ``repeat(n)`` (the other items repeated ``n`` times
 with fresh draws, 0 to 10 times without ``n``) or ``random()`` (a one-item
-array holding one of the other items). A template that cannot be compiled
+array holding one of the other items). Items that are objects with different
+fields share one type, in which the fields an item lacks are null.
+
+Named series (counters and random increments) advance at every use, wherever it
+stands. A row's values are its start, which the caller sums up over earlier rows,
+plus what earlier uses in the row have added; where arrays vary in length or
+choice, that is an expression too. A template that cannot be compiled
 fails before any job starts; with ``on_error="omit"`` the failing fields are
 left out instead.
 """
@@ -21,7 +27,7 @@ import datetime as dt
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -125,13 +131,18 @@ def _ceil_seconds(ts: Column) -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("bigint") + F.when(F.pmod(micros, F.lit(1_000_000)) > 0, 1).otherwise(0)
 
 
-@dataclass
-class Usage:
-    """Named series a template uses: counters and random increments."""
+def start_column(kind: str, name: str) -> str:
+    """Name of the column that holds where a series stands when a row begins."""
+    return f"_{kind}_{name}"
+
 
-    counters: dict[str, int] = field(default_factory=dict)
-    increments: dict[str, tuple[int, int, int]] = field(default_factory=dict)
-    increment_uses: dict[str, int] = field(default_factory=dict)
+def total(amounts: Sequence[int | Column]) -> int | Column:
+    """The sum of plain numbers and Columns; a plain number if all are."""
+    plain = sum(a for a in amounts if isinstance(a, int))
+    columns = [a for a in amounts if not isinstance(a, int)]
+    for column in columns:
+        plain = column + plain if isinstance(plain, Column) or plain else column
+    return plain
 
 
 class Draws:
@@ -153,9 +164,10 @@ class Compiler:
     """Compiles one template into a Column for one kind of row identity.
 
     ``ids`` identify a row for the hash (a row id, or workflow instance, cycle
-    and position); ``now`` is the job's clock; ``counter(name, use)`` and
-    ``increment(name, use)`` give the Columns of named series, which depend on
-    how rows are laid out and so are supplied by the caller.
+    and position); ``now`` is the job's clock. After compiling, ``advanced`` says by
+    how much a row moves each named series on: a number where every row moves it
+    alike, else a Column. The caller adds the series' start to every row, in the
+    column that is the key there.
     """
 
     def __init__(
@@ -164,8 +176,6 @@ class Compiler:
         ids: Sequence[Column],
         now: Column,
         *,
-        counter: Callable[[str, int], Column] | None = None,
-        increment: Callable[[str, int], Column] | None = None,
         functions: Mapping[str, Callable[..., Column]] | None = None,
         on_error: str = "fail",
     ):
@@ -174,18 +184,14 @@ class Compiler:
         self.seed = int(seed)
         self.ids = list(ids)
         self.now = now
-        self.counter = counter
-        self.increment = increment
         self.functions = dict(functions or {})
         self.on_error = on_error
         self.root: dict[str, Column] = {}
         self.omitted: list[str] = []
-        self.usage = Usage()
-        self._counter_use: dict[str, int] = {}
+        self.advanced: dict[str, int | Column] = {}
+        self._increments: dict[str, tuple[int, int, int]] = {}
         self._increment_use: dict[str, int] = {}
-        self.increment_steps: dict[str, list[Column]] = {}
-        self.time_paths: set[str] = set()
-        self._variable_depth = 0
+        self._times: list[Column] = []
 
     # -- structure ---------------------------------------------------------
     def compile(self, template: object) -> Column:
@@ -225,10 +231,7 @@ class Compiler:
             if col is None:
                 continue
             if isinstance(val, str) and _CALL.match(val) and _CALL.match(val).group(1) in ("date", "now"):
-                self.time_paths.add(child_path)
-            elif isinstance(val, str) and (val.startswith("this.") or val.startswith("cur.")):
-                if self._is_time(val, path):
-                    self.time_paths.add(child_path)
+                self._times.append(col)  # references return this same Column
             scope[key] = col
             self.root[child_path] = col
             fields.append(col.alias(key))
@@ -244,32 +247,83 @@ class Compiler:
             args = [parse_arg(a) for a in split_args(call.group(2))]
             count = F.lit(int(args[0].value)) if args else pick(draw(self.seed, f"{path}#repeat", ids), 11)
 
-            def one_round(_x: Column, i: Column) -> Column:
+            def items_of(i: Column) -> Column:
                 return self._items(rest, path, scope, ids + [i], offset=0)
 
-            self._variable_depth += 1
-            try:
-                return F.flatten(F.transform(F.array_repeat(F.lit(0), count.cast("int")), one_round))
-            finally:
-                self._variable_depth -= 1
+            before = dict(self.advanced)
+            # What one round adds to each series; the numbers among these hold for every round.
+            per_round = self._advances(lambda: items_of(F.lit(0)))
+
+            def rounds_add(series: str, rounds: Column) -> Column:
+                if isinstance(per_round[series], int):
+                    return rounds * F.lit(per_round[series])
+                each = F.transform(F.array_repeat(F.lit(0), rounds.cast("int")), lambda _x, j: self._advances(lambda: items_of(j))[series].cast("bigint"))
+                return F.aggregate(each, F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+            def one_round(_x: Column, i: Column) -> Column:
+                self.advanced = before | {s: total([before.get(s, 0), rounds_add(s, i)]) for s in per_round}
+                return items_of(i)
+
+            after = before | {s: total([before.get(s, 0), rounds_add(s, count)]) for s in per_round}
+            repeated = F.flatten(F.transform(F.array_repeat(F.lit(0), count.cast("int")), one_round))
+            self.advanced = after
+            return repeated
         if call and call.group(1) == "random" and not call.group(2).strip():
-            self._variable_depth += 1
-            try:
-                options = self._items(items[1:], path, scope, ids, offset=1)
-            finally:
-                self._variable_depth -= 1
-            chosen = pick(draw(self.seed, f"{path}#random", ids), len(items) - 1) + 1
-            return F.array(F.element_at(options, chosen.cast("int")))
+            return self._one_of(items[1:], path, scope, ids)
         return self._items(items, path, scope, ids, offset=0)
 
+    def _one_of(self, items: list, path: str, scope: dict, ids: list[Column]) -> Column:
+        """A one-item array. Only the item picked moves series on."""
+        before, options, adds = dict(self.advanced), [], []
+        for j, item in enumerate(items):
+            place = f"{path}[{j + 1}]"
+            add = self._advances(lambda: self._node(item, place, scope, ids + [F.lit(j)]))
+            self.advanced = dict(before)
+            col = self._node(item, place, scope, ids + [F.lit(j)])
+            if col is not None:
+                options.append((item, place, col))
+                adds.append(add)
+        self.advanced = before
+        if not options:
+            return F.array().cast("array<string>")
+        chosen = (pick(draw(self.seed, f"{path}#random", ids), len(options)) + 1).cast("int")
+        for series in sorted({s for add in adds for s in add}):
+            each = [add.get(series, 0) for add in adds]
+            added = F.element_at(F.array(*[F.lit(a).cast("bigint") for a in each]), chosen)
+            self.advanced[series] = total([before.get(series, 0), added])
+        return F.array(F.element_at(F.array(*self._alike(options)), chosen))
+
+    def _advances(self, compile_part: Callable[[], object]) -> dict[str, int | Column]:
+        """What a part of the template adds to each series, found by compiling it once for nothing else."""
+        kept = self.advanced, self._increment_use, self.omitted
+        self.advanced, self._increment_use, self.omitted = {}, dict(self._increment_use), []
+        try:
+            compile_part()
+            return self.advanced
+        finally:
+            self.advanced, self._increment_use, self.omitted = kept
+
     def _items(self, items: list, path: str, scope: dict, ids: list[Column], offset: int) -> Column:
-        cols = []
+        kept = []
         for j, item in enumerate(items):
-            item_ids = ids + [F.lit(j)]
-            col = self._node(item, f"{path}[{j + offset}]", scope, item_ids)
+            place = f"{path}[{j + offset}]"
+            col = self._node(item, place, scope, ids + [F.lit(j)])
             if col is not None:
-                cols.append(col)
-        return F.array(*cols) if cols else F.array().cast("array<string>")
+                kept.append((item, place, col))
+        return F.array(*self._alike(kept)) if kept else F.array().cast("array<string>")
+
+    def _alike(self, items: list[tuple[object, str, Column]]) -> list[Column]:
+        """The Columns of an array's items; objects get each other's fields, as nulls."""
+        if not all(isinstance(item, dict) for item, _, _ in items):
+            return [col for _, _, col in items]
+        fields = [[k for k in item if f"{place}.{k}" in self.root] for item, place, _ in items]
+        names = list(dict.fromkeys(k for own in fields for k in own))
+        if all(own == names for own in fields):
+            return [col for _, _, col in items]
+        return [
+            F.struct(*[(col.getField(k) if k in own else F.lit(None)).alias(k) for k in names])
+            for own, (_, _, col) in zip(fields, items)
+        ]
 
     # -- leaves ------------------------------------------------------------
     def _text(self, text: str, path: str, scope: dict, ids: list[Column]) -> Column:
@@ -295,12 +349,6 @@ class Compiler:
             raise TemplateError(f"{ref} names no earlier field of this object")
         return scope[name]
 
-    def _is_time(self, ref: str, parent: str = "") -> bool:
-        if ref.startswith("this."):
-            return ref[len("this."):] in self.time_paths
-        name = ref[len("cur."):]
-        return any(p == name or p.endswith("." + name) for p in self.time_paths)
-
     def _value(self, arg: Arg, scope: dict) -> Column:
         return self._reference(arg.ref, scope) if arg.ref else F.lit(arg.value)
 
@@ -409,7 +457,7 @@ class Compiler:
         for a in args[1:]:
             if a.ref:
                 col = self._reference(a.ref, scope)
-                if self._is_time(a.ref):
+                if any(col is moment for moment in self._times):
                     utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), col.cast("timestamp_ntz"))
                     col = F.date_format(utc_wall, DATE_TEXT_FORMAT)
                 parts.append(col.cast("string"))
@@ -417,44 +465,32 @@ class Compiler:
                 parts.append(F.lit(a.raw))
         return F.concat_ws(delim, *parts)
 
+    def _series(self, kind: str, name: str, step: int | Column) -> Column:
+        """Where the series stands; it then moves on by ``step``."""
+        series = start_column(kind, name)
+        so_far = self.advanced.get(series, 0)
+        self.advanced[series] = total([so_far, step])
+        return F.col(f"`{series}`") + F.lit(so_far)
+
     def fn_counter(self, args, path, scope, ids):
         if not args or not args[0].quoted or not args[0].value:
             raise TemplateError(f"{path}: counter needs a name")
-        if self.counter is None:
-            raise TemplateError(f"{path}: counters are not available here")
-        if self._variable_depth:
-            raise TemplateError(f"{path}: a counter inside a repeated or random array has no fixed use count")
-        name = str(args[0].value)
-        use = self._counter_use.get(name, 0)
-        self._counter_use[name] = use + 1
-        self.usage.counters[name] = use + 1
-        return self.counter(name, use)
+        return self._series("counter", str(args[0].value), 1)
 
     def fn_randomIncrementLong(self, args, path, scope, ids):
         if not args or not args[0].quoted or not args[0].value:
             raise TemplateError(f"{path}: randomIncrementLong needs a name")
-        if self.increment is None:
-            raise TemplateError(f"{path}: running increments are not available here")
-        if self._variable_depth:
-            raise TemplateError(f"{path}: an increment inside a repeated or random array has no fixed use count")
         name = str(args[0].value)
         base = int(args[1].value) if len(args) > 1 else 0
         lo = int(args[2].value) if len(args) > 2 else 0
         hi = int(args[3].value) if len(args) > 3 else LONG_MAX
-        base, lo, hi = self.usage.increments.setdefault(name, (base, lo, hi))
+        base, lo, hi = self._increments.setdefault(name, (base, lo, hi))
         use = self._increment_use.get(name, 0)
         self._increment_use[name] = use + 1
-        self.usage.increment_uses[name] = use + 1
         wide = "decimal(38,0)"
         span = F.lit(hi).cast(wide) - F.lit(lo).cast(wide) + F.lit(1).cast(wide)
         step = (F.lit(lo).cast(wide) + F.pmod(draw(self.seed, f"increment:{name}", ids + [F.lit(use)]).cast(wide), span)).cast("bigint")
-        steps = self.increment_steps.setdefault(name, [])
-        earlier = list(steps)
-        steps.append(step)
-        value = self.increment(name, use) + F.lit(base)
-        for s in earlier:
-            value = value + s
-        return value
+        return self._series("increment", name, step) + F.lit(base)
 
 
 def load_template(body: str) -> object:

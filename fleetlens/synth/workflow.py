@@ -8,10 +8,10 @@ is below it. A gap of ``event_frequency_ms`` follows every event (uniform in
 ``[f - f/2, f]`` with jitter on), and ``time_between_repeat_ms`` more follows
 every cycle. Each of ``instances`` copies of the workflow runs independently.
 
-The log is computed, not simulated: one row per (instance, cycle) carries the
-cycle's events as an array; offsets inside a cycle come from array functions,
-cycle start times from a two-level running sum over cycles, and payloads from
-the compiled templates with the event's own time as ``now``.
+The log is computed, not simulated: each (instance, cycle) gives an array of its
+events with the gaps after them, event times come from a two-level running sum of
+the gaps, and payloads from the compiled templates with the event's own time as
+``now``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.synth.draws import draw, exclusive_prefix_sum, pick
+from fleetlens.synth.draws import draw, exclusive_prefix_sums, pick
 from fleetlens.synth.generate import compile_template
 from fleetlens.synth.template import TemplateError
 
@@ -96,7 +96,7 @@ _EVENT = "struct<step:int,template:string,gap:bigint>"
 
 
 def _step_events(wf: Workflow, step: Step, seed: int, ids: list[Column]) -> Column:
-    def gap(i: int) -> Column:
+    def gap(i: int | Column) -> Column:
         return _jitter(wf.event_frequency_ms, wf.vary_event_frequency, draw(seed, f"{wf.name}/gap", ids + [F.lit(step.index), F.lit(i)]))
 
     if step.duration_ms == 0:
@@ -107,15 +107,21 @@ def _step_events(wf: Workflow, step: Step, seed: int, ids: list[Column]) -> Colu
     min_gap = wf.event_frequency_ms - (wf.event_frequency_ms // 2 if wf.vary_event_frequency else 0)
     if min_gap <= 0:
         raise TemplateError(f"workflow {wf.name}: a timed step needs a positive gap between events")
-    count = math.ceil(step.duration_ms / min_gap)
     names = F.array(*[F.lit(t) for t in step.templates])
-    items, elapsed = [], F.lit(0).cast("bigint")
-    for i in range(count):
-        g = gap(i)
-        chosen = F.element_at(names, (pick(draw(seed, f"{wf.name}/pick", ids + [F.lit(step.index), F.lit(i)]), len(step.templates)) + 1).cast("int"))
-        items.append(F.when(elapsed < F.lit(step.duration_ms), F.struct(F.lit(step.index).alias("step"), chosen.alias("template"), g.alias("gap"))))
-        elapsed = elapsed + g
-    return F.filter(F.array(*items), lambda x: x.isNotNull()).cast(f"array<{_EVENT}>")
+
+    def event(i: Column) -> Column:
+        chosen = pick(draw(seed, f"{wf.name}/pick", ids + [F.lit(step.index), i]), len(step.templates)) + 1
+        return F.struct(F.lit(step.index).alias("step"), F.element_at(names, chosen.cast("int")).alias("template"), gap(i).alias("gap"))
+
+    def until_end(so_far: Column, e: Column) -> Column:
+        begins = (so_far["elapsed"] < F.lit(step.duration_ms)).cast("int")
+        return F.struct((so_far["elapsed"] + e["gap"]).alias("elapsed"), (so_far["events"] + begins).alias("events"))
+
+    # As many events as the shortest gaps allow; those that would begin after the step's end are cut off.
+    most = math.ceil(step.duration_ms / min_gap)
+    events = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), event).cast(f"array<{_EVENT}>")
+    none = F.struct(F.lit(0).cast("bigint").alias("elapsed"), F.lit(0).alias("events"))
+    return F.slice(events, F.lit(1), F.aggregate(events, none, until_end, lambda end: end["events"]))
 
 
 def _cycle_events(wf: Workflow, seed: int, ids: list[Column]) -> Column:
@@ -140,7 +146,7 @@ def generate_events(
     seed: int = 0,
     start: dt.datetime | str = "1970-01-01T00:00:00Z",
     with_payload: bool = True,
-    cycle_block: int = 10_000,
+    cycle_block: int = 1_000,
 ) -> DataFrame:
     """The event log of one workflow: ``(workflow, instance, cycle, seq, step,
     template, event_time, payload)``.
@@ -162,19 +168,11 @@ def generate_events(
         if workflow.repeat_workflow
         else F.lit(0).cast("bigint")
     )
-    cycles_df = base.withColumn("_events", events).withColumn(
-        "_len", F.aggregate(F.col("_events"), F.lit(0).cast("bigint"), lambda acc, e: acc + e["gap"]) + pause
-    )
-    cycles_df = exclusive_prefix_sum(cycles_df, ["instance"], ["cycle"], "_len", "_cycle_start", block_size=cycle_block)
-    offsets = F.transform(
-        F.col("_events"),
-        lambda e, i: F.struct(
-            e["step"].alias("step"),
-            e["template"].alias("template"),
-            F.aggregate(F.slice(F.col("_events"), 1, i), F.lit(0).cast("bigint"), lambda acc, x: acc + x["gap"]).alias("offset"),
-        ),
-    )
-    rows = cycles_df.select("instance", "cycle", "_cycle_start", F.posexplode(offsets).alias("seq", "_e"))
+    # The pause after a cycle is a last item without a template, so that one running sum times all events.
+    ending = F.array(F.struct(F.lit(None).cast("int").alias("step"), F.lit(None).cast("string").alias("template"), pause.alias("gap")))
+    items = base.select("instance", "cycle", F.posexplode(F.concat(events, ending)).alias("seq", "_e")).withColumn("_offset", F.col("_e.gap"))
+    timed = exclusive_prefix_sums(items, ["instance"], ["cycle", "seq"], ["_offset"], block_size=cycle_block)
+    rows = timed.filter(F.col("_e.template").isNotNull())
     start_micros = F.unix_micros(start_ts)
     rows = rows.select(
         F.lit(workflow.name).alias("workflow"),
@@ -183,7 +181,7 @@ def generate_events(
         F.col("seq").cast("int").alias("seq"),
         F.col("_e.step").alias("step"),
         F.col("_e.template").alias("template"),
-        F.timestamp_micros(start_micros + (F.col("_cycle_start") + F.col("_e.offset")) * F.lit(1000)).alias("event_time"),
+        F.timestamp_micros(start_micros + F.col("_offset") * F.lit(1000)).alias("event_time"),
     )
     if not with_payload:
         return rows
@@ -198,26 +196,14 @@ def _with_payload(rows: DataFrame, workflow: Workflow, templates: Mapping[str, s
     ids = [F.lit(workflow.name), F.col("instance"), F.col("cycle"), F.col("seq")]
     compiled = {t: compile_template(templates[t], seed=seed, ids=ids, now=F.col("event_time")) for t in used}
 
-    counters = sorted({n for c in compiled.values() for n in c.usage.counters})
-    increments = sorted({n for c in compiled.values() for n in c.increment_steps})
-    helpers = {}
-    for name in counters:
-        uses = F.lit(0)
-        for t, c in compiled.items():
-            uses = uses + F.when(F.col("template") == t, F.lit(c.usage.counters.get(name, 0))).otherwise(0)
-        helpers[f"_uses_{name}"] = uses.cast("bigint")
-    for name in increments:
-        step_sum = F.lit(0).cast("bigint")
+    advances = {}
+    for series in sorted({name for c in compiled.values() for name in c.advanced}):
+        by = F.lit(0).cast("bigint")
         for t, c in compiled.items():
-            for s in c.increment_steps.get(name, []):
-                step_sum = step_sum + F.when(F.col("template") == t, s).otherwise(F.lit(0).cast("bigint"))
-        helpers[f"_step_{name}"] = step_sum
-    if helpers:
-        rows = rows.withColumns(helpers)
-    for name in counters:
-        rows = exclusive_prefix_sum(rows, ["workflow", "instance"], ["cycle", "seq"], f"_uses_{name}", f"_ctr_{name}")
-    for name in increments:
-        rows = exclusive_prefix_sum(rows, ["workflow", "instance"], ["cycle", "seq"], f"_step_{name}", f"_acc_{name}")
+            by = F.when(F.col("template") == t, F.lit(c.advanced.get(series, 0)).cast("bigint")).otherwise(by)
+        advances[series] = by
+    if advances:
+        rows = exclusive_prefix_sums(rows.withColumns(advances), ["workflow", "instance"], ["cycle", "seq"], list(advances))
 
     options = {"timestampFormat": ISO_MILLIS_UTC, "timeZone": "UTC"}
     payload = None

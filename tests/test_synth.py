@@ -70,6 +70,40 @@ def test_counters_and_increments(probe):
     assert all(1 <= b["odo"] - a["odo"] <= 25 for a, b in zip(rows, rows[1:]))
 
 
+def test_counters_inside_arrays_have_no_gap(spark, tables):
+    df = jobs.array_counters(spark, tables)
+    assert df.schema["alert"].dataType.simpleString() == "array<struct<alert:bigint,quiet:boolean>>"
+    rows = df.orderBy("row_id").collect()
+    assert len(rows) == 100_000 and all(r.trip == r.row_id and len(r.stops) == 3 for r in rows)
+    assert {len(r.extras) for r in rows} == set(range(11))
+    stops = [s for r in rows for s in (*(x.stop for x in r.stops), *(x.stop for x in r.extras), r.last)]
+    assert stops == list(range(len(stops)))
+    alerts = [a for r in rows for a in r.alert]
+    numbered = [a.alert for a in alerts if a.quiet is None]
+    assert len(alerts) == 100_000 and numbered == list(range(len(numbered))) and 49_000 < len(numbered) < 51_000
+    assert all(a.alert is None for a in alerts if a.quiet)
+
+
+def test_series_in_nested_arrays_equal_a_loop(spark):
+    inner = ["repeat()", "counter('n')"]
+    template = {"a": ["repeat(3)", inner], "b": ["random()", ["counter('n')", "counter('n')"], inner], "rise": ["repeat()", "randomIncrementLong('r', 10, 1, 4)"], "c": "counter('n')"}
+    few, many = (generate(spark, template, 3000, seed=5, num_partitions=p, increment_block=b) for p, b in ((2, 100), (7, 100_000)))
+    rows = few.orderBy("row_id").collect()
+    assert rows == many.orderBy("row_id").collect()
+    seen = [n for r in rows for n in (*(n for part in (*r.a, *r.b) for n in part), r.c)]
+    assert seen == list(range(len(seen)))
+    risen = [n for r in rows for n in r.rise]
+    assert risen[0] == 10 and {b - a for a, b in zip(risen, risen[1:])} == {1, 2, 3, 4}
+
+
+def test_series_of_a_table_are_summed_in_one_pass(spark):
+    def exchanges(names: str) -> int:
+        df = generate(spark, {n: f"randomIncrementLong('{n}', 0, 1, 9)" for n in names}, 1000)
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Window")
+
+    assert exchanges("abcdef") == exchanges("a") > 0
+
+
 def test_arrays(probe, spark, templates):
     rows = probe.select("tags", "pick", "fixed", "note", "const").collect()
     assert all(len(r["tags"]) == 2 and all(re.fullmatch(r"[A-Za-z]{3}", t) for t in r["tags"]) for r in rows)
@@ -125,6 +159,9 @@ def test_merge_references_and_custom_kinds(spark, templates):
     assert all(r["message"] == f"{r['actor']} {r['action']}" for r in rows)
     merged = generate(spark, {"a": None, "b": "x", "m": "stringMerge('-', this.a, this.b, 'q')"}, 3).collect()
     assert all(r["m"] == "x-'q'" for r in merged)
+    same_name = {"x": {"t": "now()", "m": "stringMerge(' ', cur.t)"}, "y": {"t": "plain", "m": "stringMerge(' ', cur.t)"}}
+    row = generate(spark, same_name, 1, now=NOW).first()
+    assert (row.x.m, row.y.m) == ("2026-03-31T00:00:00.000Z", "plain")
     code = generate(spark, {"code": "badge(4)"}, 50, functions={"badge": jobs.badge_code}).collect()
     assert all(re.fullmatch(r"B-\d{4}", r["code"]) for r in code)
 
@@ -171,6 +208,20 @@ def test_timed_step_and_jitter(spark, templates):
     assert first == dt.datetime(2026, 3, 1)
 
 
+def test_long_timed_step_keeps_the_plan_small(spark, templates):
+    def log(duration: int):
+        wf = _workflow("sequential", [Step(0, ("door_audit", "probe_mix"), duration)], freq=10, vary=True, instances=1)
+        return generate_events(spark, wf, templates, cycles=3, seed=7, with_payload=False)
+
+    short, long = log(50), log(100_000)
+    size = lambda df: len(df._jdf.queryExecution().analyzed().toString())
+    assert abs(size(long) - size(short)) < 100
+    times = [r.event_time for r in long.filter("cycle = 1").orderBy("seq").collect()]
+    gaps = {(b - a).total_seconds() * 1000 for a, b in zip(times, times[1:])}
+    assert 10_000 < len(times) < 20_000 and gaps == {5, 6, 7, 8, 9, 10}
+    assert (times[-1] - times[0]).total_seconds() < 100
+
+
 def test_union_of_configured_workflows(spark, tables):
     got = {(r["workflow"], r["instance"]): r["n"] for r in jobs.union(spark, tables).groupBy("workflow", "instance").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got[("probe_shuffle", 0)] == 300 and got[("probe_shuffle", 1)] == 300
