@@ -6,9 +6,11 @@ checkpoint folder and an output folder, and returns the started
 ``StreamingQuery``. Checkpoints make each job resume where it stopped: state,
 source offsets and the batch ids of ``foreachBatch`` survive a restart.
 
-A record counts once, however late it arrives: replays are dropped by the record's
-id (topic, partition and offset; or the event's id), which the state keeps for as
-long as the checkpoint lives. Use the RocksDB state store for long-running jobs.
+A record counts once, however late it arrives. Live counts, the board and the changelog
+know the records they have seen as ranges of offsets (:mod:`fleetlens.streaming.offsets`).
+The other jobs drop replays by the record's id (topic, partition and offset; or the event's
+id), which their state keeps for as long as the checkpoint lives; use the RocksDB state
+store for them.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from fleetlens.operators.rollup import stream_time_rollup
 from fleetlens.operators.transforms import tokenize
 from fleetlens.sinks.delivery import print_lines, write_counts
 from fleetlens.sources.topic import RECORD_ID
+from fleetlens.streaming.offsets import each_record_once
 from fleetlens.streaming.state import VersionLog, add_to_totals, read_current, upsert
 
 COUNTS_SCHEMA = "dimension string, key string, count bigint"
@@ -40,7 +43,7 @@ def _start(writer, checkpoint: str, name: str | None, trigger: dict | None) -> S
 
 
 def unique_messages(envelope_stream: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Valid tracking messages of a topic stream, each record once."""
+    """Valid tracking messages of a topic (a stream or a batch of one), each record once."""
     decoded = decode_tracking(envelope_stream.withColumnRenamed("timestamp", "broker_time"))
     valid = decoded.filter(F.col("reason").isNull()).select(*RECORD_ID, "broker_time", *extra, *TRACKING_FIELDS)
     return valid.dropDuplicates(RECORD_ID)
@@ -58,21 +61,21 @@ def start_counts(
 ) -> StreamingQuery:
     """Keep per-vehicle, group and event counts current.
 
-    The count is a streaming aggregation in update mode: each batch emits the
-    absolute count of every key it changed, and those updates are merged into
-    the current-counts table at ``table_dir`` (one version per batch). With
+    Each batch adds its new records to the counts of the batches before and merges
+    the absolute count of every key it changed into the current-counts table at
+    ``table_dir`` (one version per batch; ``seen`` beside them has the ranges of
+    offsets counted so far). With
     ``publish_to`` every batch's updates are also published there as count
     records (UTF-8 ``dimension:key`` key, 8-byte big-endian count), one folder
     per batch id, so a replayed batch rewrites its own records.
     ``on_update(updates, batch_id)`` sees every batch of updates as well.
     """
     spark = envelope_stream.sparkSession
-    counts = dimension_keys(unique_messages(envelope_stream)).groupBy("dimension", "key").count()
-
     versions = VersionLog()
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.select("dimension", "key", F.col("count").cast("bigint").alias("count")).persist()
+    def merge(records: DataFrame, batch_id: int) -> None:
+        added = dimension_keys(unique_messages(records)).groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("count"))
+        updates = _raised(added, read_current(spark, table_dir, COUNTS_SCHEMA, before=batch_id)).persist()
         if updates.isEmpty():
             updates.unpersist()
             return
@@ -86,7 +89,13 @@ def start_counts(
         finally:
             updates.unpersist()
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, name, trigger)
+    return _start(envelope_stream.writeStream.foreachBatch(each_record_once(spark, f"{table_dir}/seen", merge)), checkpoint, name, trigger)
+
+
+def _raised(added: DataFrame, before: DataFrame) -> DataFrame:
+    """The new count of every key in ``added``: what it adds to the count ``before``."""
+    known = before.select("dimension", "key", F.col("count").alias("_before"))
+    return added.join(known, ["dimension", "key"], "left").withColumn("count", F.col("count") + F.coalesce("_before", F.lit(0))).drop("_before")
 
 
 def current_counts(spark: SparkSession, table_dir: str, schema: str = COUNTS_SCHEMA) -> DataFrame:
@@ -120,13 +129,11 @@ def start_changelog(
     its writes starts again from the same totals and replaces all of them.
     """
     spark = envelope_stream.sparkSession
-    messages = unique_messages(envelope_stream)
-
     versions = VersionLog()
 
-    def step(batch: DataFrame, batch_id: int) -> None:
+    def step(records: DataFrame, batch_id: int) -> None:
         long = dimension_keys(
-            batch.select("partition", "offset", "broker_time", *[f for _, f in DIMENSIONS]),
+            unique_messages(records).select("partition", "offset", "broker_time", *[f for _, f in DIMENSIONS]),
             keep=("partition", "offset", "broker_time"),
         ).persist()
         try:
@@ -143,7 +150,7 @@ def start_changelog(
         finally:
             long.unpersist()
 
-    return _start(messages.writeStream.foreachBatch(step), checkpoint, name, trigger)
+    return _start(envelope_stream.writeStream.foreachBatch(each_record_once(spark, f"{state_dir}/seen", step)), checkpoint, name, trigger)
 
 
 def publish_updates(updates: DataFrame, feeds_dir: str, batch_id: int) -> None:
@@ -300,13 +307,16 @@ def start_board(
 
     versions = VersionLog()
 
-    def update_board(updates: DataFrame, batch_id: int) -> None:
-        changed = cells.join(updates, ["dimension", "key"], "inner").select("dimension", "key", "position", "count")
-        upsert(spark, changed, board_dir, ["dimension", "key"], batch_id, schema, versions=versions)
+    def update_board(records: DataFrame, batch_id: int) -> None:
+        on_board = dimension_keys(unique_messages(records)).join(cells, ["dimension", "key"])
+        added = on_board.groupBy("dimension", "key", "position").agg(F.count(F.lit(1)).alias("count"))
+        updates = _raised(added, read_current(spark, board_dir, schema, before=batch_id)).persist()
+        try:
+            upsert(spark, updates, board_dir, ["dimension", "key"], batch_id, schema, versions=versions)
+        finally:
+            updates.unpersist()
 
-    counts = dimension_keys(unique_messages(envelope_stream)).groupBy("dimension", "key").count()
-    updates = counts.select("dimension", "key", F.col("count").cast("bigint").alias("count"))
-    return _start(updates.writeStream.outputMode("update").foreachBatch(update_board), checkpoint, name, trigger)
+    return _start(envelope_stream.writeStream.foreachBatch(each_record_once(spark, f"{board_dir}/seen", update_board)), checkpoint, name, trigger)
 
 
 def read_board(spark: SparkSession, keys: DataFrame, board_dir: str) -> DataFrame:
