@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import millis_time, utc_text
 from fleetlens.operators.counts import count_by
+from fleetlens.operators.neighbours import with_neighbour
+from fleetlens.operators.prefix_sums import exclusive_prefix_sums
 from fleetlens.operators.rollup import drop_late_in_order, time_rollup, time_rollup_auto, with_late_flag
 from fleetlens.operators.transforms import flatten
 from fleetlens.session import new_work_dir, read_table, stage
@@ -83,6 +85,64 @@ def rollup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return stored.select("segment", "bucket_start", "system", "action", "events")
 
 
+def repair_rollup(late: DataFrame, store: str) -> None:
+    """Add the counts of all ``late`` events to a store of hourly segments, beside the live counts.
+
+    Live files are never touched. Only segments with late events are written, and a repeated
+    run writes the same counts in the same place.
+    """
+    write_rollup(time_rollup(late, "event_time", ["system", "action"]), f"{store}/late")
+
+
+def backfill_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the rollup of the events that arrived within ten minutes, as a live job would, then
+    repair it with all others. Returns the store: what was counted live and what was added."""
+    store = out_dir or new_work_dir(spark, "repaired-rollup")
+    timed = _timed(audit_events(spark, tables_dir)).filter("event_time IS NOT NULL")
+    events = with_late_flag(timed, "event_time", "received_at", "10 minutes").select("event_time", "system", "action", "is_late")
+    write_rollup(time_rollup(events.filter("NOT is_late"), "event_time", ["system", "action"]), f"{store}/live")
+    repair_rollup(events.filter("is_late"), store)
+    return repaired_rollup(spark, store)
+
+
+def repaired_rollup(spark: SparkSession, store: str) -> DataFrame:
+    """Each bucket of a repaired store with its ``live_events``, ``added_events`` and ``events``, their sum."""
+    schema = "bucket_start timestamp, system string, action string, events bigint, segment string"
+    none = F.lit(0).cast("bigint")
+    live = read_rollup(spark, f"{store}/live", schema).withColumns({"live_events": F.col("events"), "added_events": none})
+    late = read_rollup(spark, f"{store}/late", schema).withColumns({"live_events": none, "added_events": F.col("events")})
+    sums = [F.sum(c).alias(c) for c in ("live_events", "added_events", "events")]
+    return live.unionByName(late).groupBy("segment", "bucket_start", "system", "action").agg(*sums)
+
+
+def step_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which step (system and action) directly follows which in the events of an actor: how often,
+    in what share of the first step's cases, and after how many milliseconds in the median.
+
+    The median is exact. Gaps are counted by length and ranked by running sums over blocks of
+    lengths, so a pair with most of the events is not collected anywhere.
+    """
+    events = _timed(audit_events(spark, tables_dir)).filter("timestamp IS NOT NULL AND actor IS NOT NULL")
+    steps = stage(events.select("actor", "event_time", "event_uuid", "system", "action"), "actor-steps")
+    followed = with_neighbour(steps, ["actor"], ["event_time", "event_uuid", "system", "action"], ["event_time", "system", "action"], "next", following=True)
+    pair = F.struct("system", "action", F.col("next.system").alias("next_system"), F.col("next.action").alias("next_action"))
+    gap = F.unix_millis("next.event_time") - F.unix_millis("event_time")
+    lengths = stage(followed.filter("next IS NOT NULL").groupBy(pair.alias("pair"), gap.alias("gap")).agg(F.count("*").alias("events")), "step-gaps")
+
+    ranked = exclusive_prefix_sums(lengths.withColumn("rank", F.col("events")), ["pair"], ["gap"], ["rank"])
+    totals = lengths.groupBy("pair").agg(F.sum("events").alias("transitions"))
+
+    def gap_at(rank: str):
+        return F.max(F.when(F.expr(f"rank <= {rank} AND {rank} < rank + events"), F.col("gap")))
+
+    median = (gap_at("(transitions - 1) div 2") + gap_at("transitions div 2")) / 2
+    measured = ranked.join(totals, "pair").groupBy("pair", "transitions").agg(median.alias("median_gap_ms"))
+    of_step = F.sum("transitions").over(Window.partitionBy("system", "action"))
+    return measured.select("pair.*", "transitions", "median_gap_ms").select(
+        "system", "action", "next_system", "next_action", "transitions", (F.col("transitions") / of_step).alias("share"), "median_gap_ms"
+    )
+
+
 def watermarked_rollup(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """The minute rollup a stream read in arrival order keeps under a
     ten-minute watermark: events for closed buckets are dropped."""

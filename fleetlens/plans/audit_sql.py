@@ -39,6 +39,28 @@ WHERE seen IS NULL OR date_trunc('minute', event_time) + INTERVAL 1 MINUTE > see
 GROUP BY 1, 2, 3
 """
 
+REPAIRED_ROLLUP_SQL = """
+WITH e AS (
+  SELECT epoch_ms("timestamp") AS t, system, action,
+         coalesce(abs(epoch_us(epoch_ms("timestamp")) - epoch_us(received_at)) <= 600000000, false) AS live
+  FROM (SELECT DISTINCT * FROM audit_events) WHERE "timestamp" IS NOT NULL
+)
+SELECT date_trunc('hour', t) AS segment, date_trunc('minute', t) AS bucket_start, system, action,
+       count(*) FILTER (live) AS live_events, count(*) FILTER (NOT live) AS added_events, count(*) AS events
+FROM e GROUP BY 1, 2, 3, 4
+"""
+
+STEP_TRANSITIONS_SQL = """
+WITH n AS (
+  SELECT system, action, lead(system) OVER w AS next_system, lead(action) OVER w AS next_action, lead("timestamp") OVER w - "timestamp" AS gap
+  FROM (SELECT DISTINCT * FROM audit_events) WHERE "timestamp" IS NOT NULL AND actor IS NOT NULL
+  WINDOW w AS (PARTITION BY actor ORDER BY "timestamp", event_uuid NULLS FIRST, system NULLS FIRST, action NULLS FIRST)
+)
+SELECT system, action, next_system, next_action, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY system, action) AS share, median(gap) AS median_gap_ms
+FROM n WHERE gap IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
 FANOUT_SQL = f"""
 SELECT 'json' AS sink, event_uuid FROM ({AUDIT_EVENTS_SQL})
 UNION ALL SELECT 'parquet', event_uuid FROM ({AUDIT_EVENTS_SQL})

@@ -4,6 +4,8 @@ Java's ``.`` matches no line terminator (\n, \r, U+0085, U+2028, U+2029) while
 DuckDB's matches all but \n, so the pattern below spells ``.`` out.
 """
 
+from fleetlens.plans.tracking_sql import EVENT_TIME_SQL, VALID_MESSAGES_SQL
+
 _ANY = "[^\\n\\r\\x{85}\\x{2028}\\x{2029}]"
 _PATTERN = (
     r"\[\[(ANY*)\]\]\s(ANY*)\s(ANY*)\s\*\s(ANY*)\s\*\s\(\+?(ANY\d*)\)\s(ANY*)".replace("ANY", _ANY)
@@ -26,3 +28,12 @@ SELECT 'vehicle' AS dimension, vehicle_id AS key, count(*) AS count FROM p GROUP
 UNION ALL SELECT 'group', group_id, count(*) FROM p GROUP BY 2
 UNION ALL SELECT 'event', event, count(*) FROM p GROUP BY 2
 """
+
+RECONCILIATION_SQL = f"""
+WITH both_sides AS (
+  SELECT vehicle_id, "timestamp", 1 AS logged FROM ({PARSED_LINES_SQL}) WHERE parsed
+  UNION ALL SELECT vehicle_id, "timestamp", 0 FROM ({VALID_MESSAGES_SQL}) WHERE reason IS NULL
+), dated AS (SELECT vehicle_id, CAST({EVENT_TIME_SQL} AS DATE) AS day, logged FROM both_sides)
+SELECT vehicle_id, day, sum(logged) AS log_messages, sum(1 - logged) AS topic_messages
+FROM dated WHERE vehicle_id IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
+"""

@@ -55,3 +55,10 @@ WITH gaps AS (
 SELECT vehicle_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS messages, coalesce(any_value(km), 0) AS distance_km
 FROM numbered LEFT JOIN driven USING (vehicle_id, trip) GROUP BY vehicle_id, trip
 """
+
+SILENCES_SQL = f"""
+SELECT vehicle_id, silent_since, heard_again FROM (
+  SELECT vehicle_id, broker_time AS silent_since, lead(broker_time) OVER (PARTITION BY vehicle_id ORDER BY broker_time) AS heard_again
+  FROM (SELECT DISTINCT vehicle_id, broker_time FROM ({VALID_MESSAGES_SQL}) WHERE reason IS NULL AND vehicle_id IS NOT NULL AND broker_time IS NOT NULL)
+) WHERE epoch_us(coalesce(heard_again, (SELECT max("timestamp") FROM tracking_topic))) - epoch_us(silent_since) > 86400000000
+"""

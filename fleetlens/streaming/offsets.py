@@ -7,7 +7,7 @@ there are, and a replay of any part of the topic adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,14 +36,15 @@ def offset_ranges(records: DataFrame) -> DataFrame:
     return runs.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("_block", "_run")
 
 
-def merge_ranges(ranges: DataFrame) -> DataFrame:
-    """Ranges that overlap or touch, made one."""
-    along = Window.partitionBy(*_PARTITION).orderBy("first", "last")
+def merge_ranges(ranges: DataFrame, keys: Sequence[str] = _PARTITION, reach: int = 1) -> DataFrame:
+    """Ranges (``first``, ``last``) of the same ``keys``, made one where the next begins at most
+    ``reach`` after the end of all before: with 1, where they overlap or touch."""
+    along = Window.partitionBy(*keys).orderBy("first", "last")
     reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(reached.isNull() | (F.col("first") > reached + 1), F.col("first"))
+    begins = F.when(reached.isNull() | (F.col("first") - reached > reach), F.col("first"))
     start = F.max("_begins").over(along.rowsBetween(Window.unboundedPreceding, 0))
-    joined = ranges.withColumn("_begins", begins).withColumn("_start", start).groupBy(*_PARTITION, "_start").agg(F.max("last").alias("last"))
-    return joined.select(*_PARTITION, F.col("_start").alias("first"), "last")
+    joined = ranges.withColumn("_begins", begins).withColumn("_start", start).groupBy(*keys, "_start").agg(F.max("last").alias("last"))
+    return joined.select(*keys, F.col("_start").alias("first"), "last")
 
 
 def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.synth.draws import exclusive_prefix_sums
+from fleetlens.operators.prefix_sums import exclusive_prefix_sums
 from fleetlens.synth.template import Compiler, TemplateError, load_template
 
 

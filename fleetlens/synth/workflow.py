@@ -24,7 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.synth.draws import draw, exclusive_prefix_sums, pick
+from fleetlens.operators.prefix_sums import exclusive_prefix_sums
+from fleetlens.synth.draws import draw, pick
 from fleetlens.synth.generate import compile_template
 from fleetlens.synth.template import TemplateError
 

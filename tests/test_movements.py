@@ -12,6 +12,7 @@ from fleetlens.functions.geo import distance_km, parse_position
 from fleetlens.operators.neighbours import with_latest, with_neighbour
 from fleetlens.plans import movements, movements_sql
 from fleetlens.streaming.fleet_state import STATE_SCHEMA, start_fleet_state
+from fleetlens.streaming.silence import current_alerts, start_silence_alerts
 from fleetlens.streaming.state import read_current
 from tests.conftest import duck, norm, rows_of, sql_rows
 from tests.test_streaming import feed
@@ -84,3 +85,25 @@ def test_first_position_of_a_vehicle_adds_no_distance(spark, tables):
         count = "positions" if job is movements.daily_distance else "messages"
         vehicles = job(spark, tables).groupBy("vehicle_id").agg(F.sum(count).alias("n"), F.sum("distance_km").alias("km"))
         assert vehicles.filter("n = 1 AND km != 0").count() == 0
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_silences_are_the_same_in_any_order(spark, odd_tables, workdir, descending):
+    topic = spark.read.parquet(f"{odd_tables}/tracking_topic.parquet").withColumn("arrival", F.timestamp_micros((-1 if descending else 1) * F.unix_micros("timestamp")))
+    feed(spark, topic, "arrival", f"{workdir}/src", lambda s: start_silence_alerts(s, f"{workdir}/alerts", f"{workdir}/ckpt"), replay_last=descending)
+    want = sql_rows(duck(odd_tables), movements_sql.SILENCES_SQL)
+    assert want and rows_of(current_alerts(spark, f"{workdir}/alerts")) == want
+
+
+def test_a_silence_is_raised_while_it_lasts_and_filled_by_late_records(spark, workdir):
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    sent = [[("a", 0), ("b", 0), ("b", 24)], [("b", 30)], [("a", 60), ("b", 54)], [("a", 20), ("a", 40)]]
+    found = []
+    for batch in sent:  # vehicle and hour
+        rows = [(None, f'{{"vehicle_id":"{v}"}}'.encode(), "t", 0, 100 * h + ord(v), start + timedelta(hours=h), 0) for v, h in batch]
+        schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{workdir}/src")
+        start_silence_alerts(spark.readStream.schema(schema).parquet(f"{workdir}/src"), f"{workdir}/alerts", f"{workdir}/ckpt").awaitTermination()
+        hour = lambda t: t and (t - start.replace(tzinfo=None)).total_seconds() / 3600
+        found.append([(r.vehicle_id, hour(r.silent_since), hour(r.heard_again)) for r in current_alerts(spark, f"{workdir}/alerts").collect()])
+    assert found == [[], [("a", 0, None)], [("a", 0, 60)], []]

@@ -53,6 +53,9 @@ CASES = [
     (audit.rollup_job, audit_sql.SEGMENTED_ROLLUP_SQL),
     (audit.watermarked_rollup, audit_sql.WATERMARKED_ROLLUP_SQL),
     (audit.auto_rollup, audit_sql.AUTO_ROLLUP_SQL),
+    (audit.backfill_job, audit_sql.REPAIRED_ROLLUP_SQL),
+    (audit.step_transitions, audit_sql.STEP_TRANSITIONS_SQL),
+    (logs.reconciliation, logs_sql.RECONCILIATION_SQL),
     (audit.fanout_job, audit_sql.FANOUT_SQL),
 ]
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from fleetlens.operators.rollup import drop_late_in_order, split_late, time_rollup
 from fleetlens.functions.time import parse_event_time
+from fleetlens.plans.audit import repair_rollup, repaired_rollup
 from fleetlens.sinks.delivery import read_rollup, write_rollup
 from fleetlens.streaming.jobs import run_to_end, start_rollup
 
@@ -121,3 +123,19 @@ def test_auto_dimensions_keep_types_and_merge_geo(spark):
     assert rolled.columns == ["bucket_start", "system", "objects", "location.floor", "geo", "events"]
     got = sorted((tuple(r)[1:] for r in rolled.collect()), key=repr)
     assert got == sorted([("WEB", ["a", "b"], 3, [1.5, 2.0], 2), ("WEB", ["b", "a"], 3, [1.5, 2.0], 1), ("WEB", None, None, None, 2)], key=repr)
+
+
+def test_repairing_a_stored_rollup_again_changes_nothing(spark, workdir):
+    at = lambda hour: dt.datetime(2026, 3, 1, hour, 5, tzinfo=dt.timezone.utc)
+    schema = "event_time timestamp, system string, action string"
+    live = spark.createDataFrame([(at(1), "a", None), (at(1), "a", None), (at(2), "b", "x")], schema)
+    late = spark.createDataFrame([(at(1), "a", None), (at(3), None, "y")], schema)
+    write_rollup(time_rollup(live, "event_time", ["system", "action"]), f"{workdir}/live")
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(workdir, "live").rglob("*.parquet")}
+    before = files()
+    for _ in range(2):
+        repair_rollup(late, workdir)
+        rows = repaired_rollup(spark, workdir).select(F.hour("segment"), "system", "action", "live_events", "added_events", "events").collect()
+        assert sorted(map(tuple, rows)) == [(1, "a", None, 2, 1, 3), (2, "b", "x", 1, 0, 1), (3, None, "y", 0, 1, 1)]
+    assert files() == before
+    assert sorted(p.name for p in Path(workdir, "late").glob("segment=*")) == ["segment=2026-03-01T01", "segment=2026-03-01T03"]
