@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -99,6 +99,18 @@ def json_leaves(df: DataFrame, text_col: str, keep: Sequence[str], *, max_depth:
     return df.select(*keep, text_col).mapInArrow(expand, f"{schema}path string, value string")
 
 
+def count_types(texts: Iterable[str | None]) -> tuple[Counter, Counter]:
+    """How many of the JSON ``texts`` have each (path, type), and how often it occurs in all of them."""
+    documents, occurrences = Counter(), Counter()
+    for text in texts:
+        for root in parse(text):
+            found = Counter((path, kind_of(value)) for path, _, value in walk(root, "[]"))
+            documents.update(found.keys())
+            # Unlike ``+=``, this looks only at what this text has, not at all paths so far.
+            occurrences.update(found)
+    return documents, occurrences
+
+
 def json_schema(df: DataFrame, text_col: str) -> DataFrame:
     """Every path in the JSON texts of ``text_col`` with each type it has: ``(path, type, documents, occurrences)``.
 
@@ -108,12 +120,7 @@ def json_schema(df: DataFrame, text_col: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            documents, occurrences = Counter(), Counter()
-            for text in batch.column(0).to_pylist():
-                for root in parse(text):
-                    found = Counter((path, kind_of(value)) for path, _, value in walk(root, "[]"))
-                    documents.update(found.keys())
-                    occurrences += found
+            documents, occurrences = count_types(batch.column(0).to_pylist())
             paths, kinds = zip(*documents) if documents else ((), ())
             yield pa.record_batch({"path": _texts(list(paths)), "type": pa.array(kinds, pa.string()), "documents": pa.array(documents.values(), pa.int64()), "occurrences": pa.array([occurrences[k] for k in documents], pa.int64())})
 

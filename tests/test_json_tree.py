@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
 
 import pytest
 
 from fleetlens.operators.ingest import ingest_documents
-from fleetlens.operators.json_tree import json_leaves, json_schema
+from fleetlens.operators.json_tree import count_types, json_leaves, json_schema
 from fleetlens.operators.transforms import flatten_json
 from fleetlens.plans import documents
 
@@ -63,3 +64,15 @@ def test_schema_counts_every_value(spark, odd_tables):
     leaves = documents.leaves(spark, odd_tables).count()
     assert whole.filter("type NOT IN ('object', 'array')").agg({"occurrences": "sum"}).first()[0] == leaves
     assert 0 < whole.filter("path = ''").agg({"documents": "sum"}).first()[0] <= rows.count()
+
+
+def test_time_to_count_types_grows_with_the_texts():
+    """Each made-up text has keys of its own, so the number of paths grows with that of the texts."""
+
+    def seconds(texts):
+        start = time.process_time()
+        documents, occurrences = count_types(json.dumps({f"k{i}-{j}": j for j in range(20)}) for i in range(texts))
+        assert documents == occurrences and len(documents) == 20 * texts + 1 and documents[("", "object")] == texts
+        return time.process_time() - start
+
+    assert seconds(6000) < 40 * min(seconds(500) for _ in range(3))
