@@ -71,6 +71,13 @@ def read_current(spark: SparkSession, table_dir: str, schema: str, before: int |
     return spark.read.schema(schema).parquet(f"{table_dir}/v={version}")
 
 
+def rewritten(df: DataFrame, table_dir: str, batch_id: int, versions: VersionLog) -> DataFrame:
+    """``df`` written as version ``batch_id`` and read back, for batches that read costly rows several times."""
+    df.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+    versions.committed(df.sparkSession, table_dir, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{table_dir}/v={batch_id}")
+
+
 def upsert(
     spark: SparkSession,
     updates: DataFrame,

@@ -173,3 +173,22 @@ def test_rollup_drops_rows_that_the_batch_before_made_late(spark, workdir):
     kept = jobs.finish_rollup(spark, f"{workdir}/out", f"{workdir}/last", f"{workdir}/ckpt", [])
     found = sorted((r.bucket_start.hour, r.bucket_start.minute) for r in kept.collect())
     assert found == [(10, 0), (11, 55), (12, 0), (13, 55), (14, 0), (15, 0)]
+
+
+def test_changelog_decodes_each_message_once(spark, workdir, monkeypatch):
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+    rows = [("t", 0, k, datetime(2026, 3, 1, 10, k), b'{"vehicle_id":"made-up","event":"IDLE"}') for k in range(20)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{workdir}/src")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    unique = jobs.unique_messages
+    monkeypatch.setattr(jobs, "unique_messages", lambda records: unique(records.withColumn("value", counted("value"))))
+    stream = spark.readStream.schema(schema).parquet(f"{workdir}/src")
+    jobs.run_to_end(jobs.start_changelog(stream, f"{workdir}/out", f"{workdir}/state", f"{workdir}/ckpt"))
+    assert spark.read.parquet(f"{workdir}/out").count() == 40
+    assert reads.value == 20
