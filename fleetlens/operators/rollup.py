@@ -122,18 +122,20 @@ def stream_time_rollup(
     granularity: str = "minute",
     lateness: str = "10 minutes",
     count_name: str = "events",
+    ids: Sequence[str] = (),
 ) -> DataFrame:
     """A rollup over a stream whose buckets close ``lateness`` after the
     largest event time seen; run it in append mode so that each bucket is
-    emitted once, after it closes, and rows for closed buckets are dropped."""
+    emitted once, after it closes, and rows for closed buckets are dropped.
+
+    Rows equal in ``ids`` are copies and count once. Their ids are kept until the
+    bucket closes; a copy that comes later is dropped with all rows of that bucket."""
     width = f"{interval_seconds(granularity)} seconds"
-    return (
-        stream.filter(F.col(ts).isNotNull())
-        .withWatermark(ts, lateness)
-        .groupBy(F.window(F.col(ts), width).alias("_w"), *dims)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .select(F.col("_w.start").alias("bucket_start"), *dims, count_name)
-    )
+    rows = stream.filter(F.col(ts).isNotNull()).withWatermark(ts, lateness)
+    rows = rows.select(F.window(F.col(ts), width).alias("window"), *dict.fromkeys([*dims, *ids]))
+    if ids:
+        rows = rows.dropDuplicates([*ids, "window"])
+    return rows.groupBy("window", *dims).agg(F.count(F.lit(1)).alias(count_name)).select(F.col("window.start").alias("bucket_start"), *dims, count_name)
 
 
 def time_rollup_auto(

@@ -192,3 +192,21 @@ def test_changelog_decodes_each_message_once(spark, workdir, monkeypatch):
     jobs.run_to_end(jobs.start_changelog(stream, f"{workdir}/out", f"{workdir}/state", f"{workdir}/ckpt"))
     assert spark.read.parquet(f"{workdir}/out").count() == 40
     assert reads.value == 20
+
+
+def repeated_records(spark, source_dir):
+    """Two files of made-up records (hour and minute of their time, by offset); the second file repeats one."""
+    schema = "topic string, partition int, offset bigint, arrival timestamp, ts timestamp"
+    for times in ({1: (10, 0), 2: (11, 0), 3: (12, 0)}, {3: (12, 0), 4: (12, 0), 5: (12, 5)}):
+        rows = [("t", 0, offset, datetime(2026, 3, 1, 13, offset), datetime(2026, 3, 1, *time)) for offset, time in times.items()]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source_dir)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+
+
+def test_rollup_keeps_ids_of_open_buckets_only(spark, workdir):
+    stream = repeated_records(spark, f"{workdir}/src")
+    jobs.run_to_end(jobs.start_rollup(stream, "ts", [], f"{workdir}/out", f"{workdir}/ckpt"))
+    kept = jobs.finish_rollup(spark, f"{workdir}/out", f"{workdir}/last", f"{workdir}/ckpt", [])
+    assert sorted((r.bucket_start.hour, r.bucket_start.minute, r.events) for r in kept.collect()) == [(10, 0, 1), (11, 0, 1), (12, 0, 2), (12, 5, 1)]
+    ids = spark.read.format("statestore").option("operatorId", 1).load(f"{workdir}/ckpt")
+    assert sorted(r.offset for r in ids.select("key.offset").collect()) == [3, 4, 5]
