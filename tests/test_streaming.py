@@ -210,3 +210,12 @@ def test_rollup_keeps_ids_of_open_buckets_only(spark, workdir):
     assert sorted((r.bucket_start.hour, r.bucket_start.minute, r.events) for r in kept.collect()) == [(10, 0, 1), (11, 0, 1), (12, 0, 2), (12, 5, 1)]
     ids = spark.read.format("statestore").option("operatorId", 1).load(f"{workdir}/ckpt")
     assert sorted(r.offset for r in ids.select("key.offset").collect()) == [3, 4, 5]
+
+
+def test_ordered_rollup_keeps_ids_of_open_buckets_only(spark, workdir):
+    stream = repeated_records(spark, f"{workdir}/src")
+    out, state = f"{workdir}/out", f"{workdir}/state"
+    jobs.run_to_end(start_ordered_rollup(stream, "ts", [], ["arrival", "partition", "offset"], out, state, f"{workdir}/ckpt"))
+    kept = close_buckets(spark, out, state, "bucket_start timestamp, events bigint")
+    assert sorted((r.bucket_start.hour, r.bucket_start.minute, r.events) for r in kept.collect()) == [(10, 0, 1), (11, 0, 1), (12, 0, 2), (12, 5, 1)]
+    assert sorted(r.offset for r in read_current(spark, f"{state}/ids", "offset bigint").collect()) == [3, 4, 5]
