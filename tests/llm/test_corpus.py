@@ -11,6 +11,7 @@ from datetime import datetime
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -243,6 +244,23 @@ def test_repeats_go_to_the_byte(docs, crowd, monkeypatch):
         assert (d.n_bytes, d.n_removed, d.n_spans, d.kept_sha256) == (len(raw), sum(gone), spans, sha256(kept).hexdigest())
 
 
+def test_windows_that_many_texts_share_take_few_rows():
+    """Made-up texts that mostly repeat one short pattern, each between words of its own."""
+    parts = [f"{i:03} {'=-' * (200 + i % 7)} {i:03}" for i in range(400)]
+    batch = pa.record_batch({"doc_id": np.arange(400), "part": parts, "start": np.full(400, 5)})
+    found = pa.Table.from_batches(passage_dedup._find_runs(100, 100)(iter([batch]))).to_pandas()
+    seen, again = set(), set()
+    for i, part in enumerate(parts):
+        for k in range(len(part) - 99):
+            if part[k : k + 100] in seen:
+                again.add((i, 5 + k))
+            seen.add(part[k : k + 100])
+    later = found[found.later]
+    assert len(later) <= 2 * len(parts)
+    assert {(r.doc_id, r.start + k) for r in later.itertuples() for k in range(r.windows)} == again
+    assert (found[~found.later].windows == 1).all() and (~found.later).sum() == len(seen)
+
+
 def test_shards_hold_every_row_once(docs):
     rows = sharding.shard_listing(docs, shards=4).toPandas()
     assert sorted(rows.doc_id) == list(range(len(texts())))
