@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import (
+    arrays,
     decontamination,
     html_extraction,
     jaccard_join,
@@ -372,3 +373,29 @@ def test_pieces_of_a_table_fill_sequences_without_gaps(spark):
         assert end <= 4096
     assert len(sequences) == -(-sum(r.length for r in pieces) // 4096)
     assert packing.pack(packing.token_pieces(docs.limit(0), path)).count() == 0
+
+
+def test_tokenizing_many_words_holds_few_encodings_at_once():
+    asked = []
+
+    class Encoding:
+        def __init__(self, text):
+            self.ids = [1 if word == "|" else len(word) for word in text.split()]
+
+    def encode(texts, add_special_tokens):
+        asked.append(sum(len(text.split()) for text in texts))
+        return [Encoding(text) for text in texts]
+
+    words = pa.array([f"word{i}" for i in range(100_000)] + [f"|{i}" for i in range(1000)])
+    ids, begins, sizes = packing._word_ids(encode, words)
+    assert ids[begins].tolist() == [len(word) for word in words.to_pylist()] and set(sizes) == {1}
+    assert max(asked) <= 2 * packing.LINE * packing.LINES < len(words)
+
+
+def test_words_hashed_in_blocks_have_the_hashes_of_all_at_once():
+    # Words made up for the test: short ones, and one longer than a block.
+    text = " ".join(["ab", "é", "x" * (arrays.HASH_BYTES + 5), *(f"w{i}" for i in range(40_000))])
+    (chunk,) = arrays.chunks(pa.array([text]))
+    starts, ends, _ = arrays.word_spans(chunk, arrays.SPACED)
+    assert (arrays.word_hashes(chunk.data, starts, ends) == arrays.span_hashes(chunk.data, starts, ends)).all()
+    assert len(arrays.word_hashes(chunk.data[:0], starts[:0], ends[:0])) == 0
