@@ -40,3 +40,20 @@ def test_a_whole_replay_adds_no_record_and_no_range(spark, workdir):
     assert [len(g) for g in given] == [50, 40, 10, 0] and sizes == [1, 2, 1, 1]
     step(spark.createDataFrame([("t", 0, o) for o in batches[2]], RECORDS), 2)  # a batch that runs again gets its rows again
     assert len(given[-1]) == 10
+
+
+def test_payloads_are_not_shuffled_to_find_replays(spark, workdir):
+    schema = f"{RECORDS}, value binary"
+    plans, given = [], []
+
+    def handle(records, batch_id):
+        plans.append(records._jdf.queryExecution().executedPlan().toString())
+        given.append(sorted(((r.partition, r.offset) for r in records.collect()), key=str))
+
+    step = each_record_once(spark, workdir, handle)
+    odd = [("t", None, 7, b"x"), ("t", 1, None, b"x"), (None, 0, 7, None)]
+    step(spark.createDataFrame([("t", 0, o, b"x") for o in range(50)] + odd, schema), 0)
+    step(spark.createDataFrame([("t", 0, o, b"x") for o in (3, 49, 50, 50)] + odd, schema), 1)
+    assert len(given[0]) == 53
+    assert given[1] == [(0, 50), (0, 50), (1, None)]  # a record without an offset can't be told from others
+    assert not any("hashpartitioning" in plan for plan in plans)
