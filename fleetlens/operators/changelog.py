stream_changelog: cut only large keys into time blocks

Symptom: every batch went over all its rows a second time for totals per key and minute, and shuffled these three times.
Evidence: most keys have few rows in a minute, so there were nearly half as many totals as rows.
Fix: the rows of each key, needed for the new totals anyway, are counted first; keys with up to 100,000 rows in the batch are then numbered in one window, and only larger ones need totals per minute.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1848 -> 1525 s, shuffle 3.69 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 5.32 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 214 -> 206 MB; at 6 GB of input CPU 8212 -> 6109 s, shuffle 21.13 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 38.07 -> 32.06 GB, longest task 51 -> 67 s, peak JVM execution memory of a task 403 -> 420 MB; with hot keys, at 1 GB of input CPU 1790 -> 1596 s, shuffle 3.69 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 5.32 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 214 -> 206 MB.

@@ -13,6 +13,9 @@ in two levels instead:
    cumulatively per key, giving the count before each block.
 
 The result is the sum of the two, exactly the running count in order.
+
+Where the number of rows of each key is known, only large keys are cut into blocks.
+Most keys have few rows in a minute, so their blocks would be nearly as many as the rows.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import block_number
 
+#: Rows of one key that a single task may well sort.
+LARGE_KEY = 100_000
+
 
 def running_count(
     df: DataFrame,
@@ -32,6 +38,7 @@ def running_count(
     *,
     block: str | int = "1 minute",
     count_name: str = "count",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``count``: how many rows of the same ``keys`` come up to and including
     this one in ``order``.
@@ -39,20 +46,35 @@ def running_count(
     ``order[0]`` must be a timestamp; rows are cut into time blocks of width
     ``block`` on it. The remaining ``order`` columns break ties. One task sorts
     a key's rows of one block, so choose a width that keeps these few.
+
+    ``sizes`` (``keys`` and ``count``) has the number of rows of each key, if it is known:
+    then keys with up to ``LARGE_KEY`` rows are counted whole.
     """
     keys = list(keys)
     order = list(order)
-    blocked = df.withColumn("_block", block_number(F.col(order[0]), block))
+    number = block_number(F.col(order[0]), block)
+    if sizes is None:
+        blocked = df.withColumn("_block", number)
+    else:
+        # Each large key has many rows, so the list of them is short.
+        large = sizes.filter(F.col("count") > LARGE_KEY).select(*keys, F.lit(True).alias("_large"))
+        blocked = df.join(F.broadcast(large), keys, "left").withColumn("_block", F.when(F.col("_large"), number))
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     ranked = blocked.withColumn("_rank", F.row_number().over(within))
 
-    totals = blocked.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    in_blocks = blocked if sizes is None else blocked.filter("_large")
+    totals = in_blocks.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
 
-    joined = ranked.join(offsets, [*keys, "_block"], "inner")
-    return joined.withColumn(count_name, (F.col("_before") + F.col("_rank")).cast("bigint")).drop(
-        "_block", "_rank", "_before"
+    if sizes is None:
+        joined = ranked.join(offsets, [*keys, "_block"], "inner")
+    else:
+        joined = ranked.join(offsets, [*keys, "_block"], "left")
+        for column in (*keys, order[0]):  # as in the inner join, which no null meets
+            joined = joined.filter(F.col(column).isNotNull())
+    return joined.withColumn(count_name, (F.coalesce("_before", F.lit(0)) + F.col("_rank")).cast("bigint")).drop(
+        "_block", "_rank", "_before", "_large"
     )
 
 

@@ -138,14 +138,16 @@ def start_changelog(
     its writes starts again from the same totals and replaces all of them.
     """
     spark = envelope_stream.sparkSession
-    versions, decoded = VersionLog(), VersionLog(keep=1)
+    versions, decoded, counted = VersionLog(), VersionLog(keep=1), VersionLog(keep=1)
 
     def step(records: DataFrame, batch_id: int) -> None:
         messages = unique_messages(records).select("partition", "offset", "broker_time", *[f for _, f in DIMENSIONS])
         # The running count reads its rows twice; stored, they are decoded once.
         stored = rewritten(messages, f"{state_dir}/messages", batch_id, decoded)
         long = dimension_keys(stored, keep=("partition", "offset", "broker_time"))
-        ranked = running_count(long, ["dimension", "key"], ["broker_time", "partition", "offset"], count_name="_in_batch")
+        added = long.groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("count"))
+        increments = rewritten(added, f"{state_dir}/added", batch_id, counted)
+        ranked = running_count(long, ["dimension", "key"], ["broker_time", "partition", "offset"], count_name="_in_batch", sizes=increments)
         before = read_current(spark, state_dir, CHANGELOG_TOTALS_SCHEMA, before=batch_id).withColumnRenamed("count", "_before")
         out = ranked.join(before, ["dimension", "key"], "left").select(
             "dimension", "key", "partition", "offset", (F.coalesce("_before", F.lit(0)) + F.col("_in_batch")).alias("count")
@@ -153,7 +155,6 @@ def start_changelog(
         out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
         if feeds_dir is not None:
             publish_updates(spark.read.parquet(f"{out_dir}/batch={batch_id}"), feeds_dir, batch_id)
-        increments = long.groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("count"))
         add_to_totals(spark, increments, state_dir, ["dimension", "key"], "count", batch_id, CHANGELOG_TOTALS_SCHEMA, versions=versions)
 
     return _start(envelope_stream.writeStream.foreachBatch(each_record_once(spark, f"{state_dir}/seen", step)), checkpoint, name, trigger)

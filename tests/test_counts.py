@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from fleetlens.operators.changelog import count_changelog, latest_by_key, running_count
 from fleetlens.operators.counts import bytes_to_count, count_board, count_by, count_feed, count_to_bytes, tracking_counts
+from tests.conftest import rows_of
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 MESSAGES = [
@@ -72,3 +74,18 @@ def test_count_bytes_round_trip(spark):
     got = df.select(count_to_bytes(F.col("n")).alias("b")).withColumn("back", bytes_to_count(F.col("b"))).collect()
     assert bytes(got[0]["b"]) == bytes([0, 0, 0, 0, 0, 0, 1, 2])
     assert [r["back"] for r in got] == [258, 0, 2**40 + 5]
+
+
+def test_only_large_keys_are_counted_in_blocks(spark, monkeypatch):
+    from fleetlens.operators import changelog
+
+    rng = random.Random(5)
+    times = [None, *(T0 + dt.timedelta(minutes=m) for m in range(6))]
+    rows = [(rng.choice(["hot", "hot", "hot", "a", "b", None]), rng.choice(times), k) for k in range(300)]
+    rows += [("once", None, 300), ("twice", None, 301), ("twice", T0, 302)]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, offset long").cache()
+    want = rows_of(running_count(df, ["key"], ["ts", "offset"]))
+    sizes = df.groupBy("key").count()
+    for limit in (1, 100, 1000):
+        monkeypatch.setattr(changelog, "LARGE_KEY", limit)
+        assert rows_of(running_count(df, ["key"], ["ts", "offset"], sizes=sizes)) == want
